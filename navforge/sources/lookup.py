@@ -1,0 +1,32 @@
+"""Joining a large table to a lookup whose size is checked first.
+
+A lookup such as the country alias list or the export manifest is far smaller
+than the ledgers, and its keys are hot on the ledger side (most rows say
+"United States", one export can carry most of a ledger). A shuffled join would
+send every row of a hot key to one task. Broadcasting the lookup avoids the
+shuffle of the large side entirely, but only a side whose size is known to be
+small may be broadcast. ``join_lookup`` counts the lookup rows first and
+broadcasts only under the limit; above it the join is a plain shuffled join and
+adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is broadcast to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_lookup(
+    large: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "left",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``large`` to ``lookup``, broadcasting the lookup only when it has at most ``row_limit`` rows."""
+    small_enough = lookup.limit(row_limit + 1).count() <= row_limit
+    side = F.broadcast(lookup) if small_enough else lookup
+    return large.join(side, on, how)
