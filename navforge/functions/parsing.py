@@ -75,3 +75,41 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     the rounding the published NAV figures show.
     """
     return F.when(denominator != 0, F.try_divide(numerator, denominator)).cast(RATIO)
+
+
+# The same rules as DuckDB SQL text, for the reference queries that tests
+# compare the Spark jobs with.
+
+
+def whole_number_sql(c: str) -> str:
+    stripped = f"replace(replace({c}, ',', ''), ' ', '')"
+    return (
+        f"CASE WHEN regexp_full_match({stripped}, '-?[0-9]+(\\.[0-9]+)?') "
+        f"THEN TRY_CAST({stripped} AS DECIMAL(38,0)) END"
+    )
+
+
+def day_first_date_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END"
+    )
+
+
+def iso_date_fails_sql(c: str) -> str:
+    """SQL test that fails NULL and anything but a real ``yyyy-MM-dd`` date."""
+    text = f"CAST({c} AS VARCHAR)"
+    return (
+        f"({c} IS NULL OR NOT coalesce(regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"AND try_strptime({text}, '%Y-%m-%d') IS NOT NULL, false))"
+    )
+
+
+def ratio_sql(n: str, m: str) -> str:
+    """Exact ``n / m`` rounded half away from zero to 6 places, from whole numbers; NULL on zero."""
+    hn, hm = f"CAST({n} AS HUGEINT)", f"CAST({m} AS HUGEINT)"
+    return (
+        f"CASE WHEN {m} <> 0 THEN CAST(CAST(sign({hn}) * sign({hm}) * "
+        f"((2 * abs({hn}) * 1000000 + abs({hm})) // (2 * abs({hm}))) AS DECIMAL(38,0)) "
+        f"* 0.000001 AS DECIMAL(38,6)) END"
+    )

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navforge.functions.parsing import day_first_date, is_whole_number_text, whole_number
+from navforge.functions.parsing import day_first_date_sql as _date_sql
+from navforge.functions.parsing import whole_number_sql as _num_sql
 from navforge.functions.text import WHITE_SPACE, matches_token, strip_white_space
 from navforge.sources.ledgers import COMPANY_COLUMNS, COMPANY_SHEET, FUND_COLUMNS, FUND_SHEET
 from navforge.sources.lookup import join_lookup
@@ -255,3 +257,94 @@ __all__ = [
     "stage_fund_ledger",
     "standardize_country",
 ]
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their
+# names; tests compare the jobs with it.
+
+
+STAGE_FUND_LEDGER_SQL = "SELECT " + ", ".join(FUND_COLUMNS) + " FROM fund_ledger"
+STAGE_COMPANY_LEDGER_SQL = "SELECT " + ", ".join(COMPANY_COLUMNS) + " FROM company_ledger"
+
+CLEAN_FUND_COLUMNS_SQL = f"""fund_name,
+       {_num_sql('fund_size')} AS fund_size,
+       upper(transaction_type) AS transaction_type,
+       {_num_sql('transaction_index')} AS transaction_index,
+       {_date_sql('transaction_date')} AS transaction_date,
+       {_num_sql('transaction_amount')} AS transaction_amount,
+       sector, country, region"""
+
+CLEAN_FUND_LEDGER_SQL = f"SELECT {CLEAN_FUND_COLUMNS_SQL} FROM fund_ledger"
+
+CLEAN_COMPANY_COLUMNS_SQL = f"""fund_name, company_id, company_name,
+       upper(transaction_type) AS transaction_type,
+       {_num_sql('transaction_index')} AS transaction_index,
+       {_date_sql('transaction_date')} AS transaction_date,
+       {_num_sql('transaction_amount')} AS transaction_amount,
+       sector,
+       CASE WHEN country = 'NA' THEN NULL ELSE country END AS country,
+       CASE WHEN region = 'NA' THEN NULL ELSE region END AS region"""
+
+CLEAN_COMPANY_LEDGER_SQL = f"SELECT {CLEAN_COMPANY_COLUMNS_SQL} FROM company_ledger"
+
+
+def _failures_sql(table: str, sheet: str, columns: tuple[str, ...]) -> str:
+    parts = []
+    for c in columns:
+        parsed = _date_sql(c) if c == "transaction_date" else _num_sql(c)
+        parts.append(
+            f"SELECT '{sheet}' AS sheet, transaction_index, extract_id, fund_name, "
+            f"'{c}' AS column_name, {c} AS raw_value FROM {table} "
+            f"WHERE {c} IS NOT NULL AND ({parsed}) IS NULL"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+PARSE_FAILURES_SQL = (
+    _failures_sql("fund_ledger", FUND_SHEET, FUND_PARSED)
+    + "\nUNION ALL\n"
+    + _failures_sql("company_ledger", COMPANY_SHEET, COMPANY_PARSED)
+)
+
+# Strip of Unicode white space, as ``strip_white_space`` does.
+_WS = "[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]"
+
+
+def _strip_sql(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+NULLIFY_TOKENS_SQL = (
+    "SELECT fund_name, company_id, company_name, transaction_type, transaction_index, "
+    "transaction_date, transaction_amount, "
+    + ", ".join(
+        f"CASE WHEN upper({_strip_sql(c)}) IN ('', 'NA', 'N/A') THEN NULL ELSE {c} END AS {c}"
+        for c in DESCRIPTIVE_COLUMNS
+    )
+    + ", extract_id FROM company_ledger"
+)
+
+_ALIASES_SQL = f"""aliases AS (
+  SELECT upper({_strip_sql('alias')}) AS k, arg_min(country, alias) AS std_country,
+         arg_min(region, alias) AS std_region
+  FROM country_aliases GROUP BY 1
+)"""
+
+STANDARDIZE_COUNTRY_SQL = f"""WITH {_ALIASES_SQL}
+SELECT c.transaction_index, c.extract_id, c.fund_name, c.company_name,
+       CASE WHEN a.k IS NOT NULL THEN a.std_country ELSE c.country END AS country,
+       CASE WHEN a.k IS NOT NULL THEN a.std_region ELSE c.region END AS region,
+       a.k IS NOT NULL AS matched
+FROM company_ledger c LEFT JOIN aliases a ON upper({_strip_sql('c.country')}) = a.k"""
+
+REGION_MISMATCHES_SQL = f"""WITH {_ALIASES_SQL}
+SELECT c.transaction_index, c.extract_id, c.company_name, c.country, c.region,
+       a.std_region AS expected_region
+FROM company_ledger c JOIN aliases a ON upper({_strip_sql('c.country')}) = a.k
+WHERE c.region IS NULL OR upper({_strip_sql('c.region')}) <> upper({_strip_sql('a.std_region')})"""
+
+NON_INTEGER_INDEX_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{sheet}' AS sheet, fund_name, transaction_index, extract_id FROM {table} "
+    f"WHERE transaction_index IS NOT NULL AND NOT regexp_full_match(transaction_index, '[+-]?[0-9]+(\\.0+)?')"
+    for table, sheet in (("fund_ledger", FUND_SHEET), ("company_ledger", COMPANY_SHEET))
+)

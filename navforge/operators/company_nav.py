@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navforge.functions.keys import surrogate_key
-from navforge.functions.parsing import RATIO, WHOLE, ratio
-from navforge.operators.fund_nav import AMOUNT, COMMITMENT, DATE, FUND, TYPE, VALUATION
+from navforge.functions.parsing import RATIO, WHOLE, ratio, ratio_sql
+from navforge.operators.cleaning import CLEAN_COMPANY_LEDGER_SQL, CLEAN_FUND_LEDGER_SQL
+from navforge.operators.fund_nav import AMOUNT, COMMITMENT, DAILY_CTE, DATE, FUND, NAV_CTE, TYPE, VALUATION
 
 
 def first_valuation_date(clean_funds: DataFrame) -> DataFrame:
@@ -294,3 +295,164 @@ def top_companies_by_nav(company_nav: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("date", F.col("rank").cast("int").alias("rank"), "company_name", "company_nav")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their
+# names; tests compare the jobs with it. Shares are computed per company row,
+# as the method defines them, so the reference also checks the jobs'
+# aggregate-before-join rewrite.
+
+FIRST_VALUATION_CTE = f"""clean AS ({CLEAN_FUND_LEDGER_SQL}),
+first_valuation AS (
+  SELECT fund_name, min(transaction_date) AS first_valuation_date FROM clean
+  WHERE transaction_type = 'VALUATION' AND transaction_date IS NOT NULL GROUP BY fund_name
+)"""
+
+FIRST_VALUATION_DATE_SQL = f"WITH {FIRST_VALUATION_CTE} SELECT * FROM first_valuation"
+
+OWNERSHIP_CTE = f"""{FIRST_VALUATION_CTE},
+commitments AS (
+  SELECT c.fund_name, c.fund_size, any_value(f.first_valuation_date) AS first_valuation_date,
+         CAST(coalesce(sum(CASE WHEN c.transaction_date IS NOT NULL
+                                 AND c.transaction_date <= f.first_valuation_date
+                                THEN c.transaction_amount END), 0) AS DECIMAL(38,0)) AS total_commitment
+  FROM clean c LEFT JOIN first_valuation f ON c.fund_name = f.fund_name
+  WHERE c.transaction_type = 'COMMITMENT'
+  GROUP BY c.fund_name, c.fund_size
+),
+ownership AS (
+  SELECT *, {ratio_sql('total_commitment', 'fund_size')} AS ownership FROM commitments
+)"""
+
+COMMITMENT_OWNERSHIP_SQL = f"WITH {OWNERSHIP_CTE} SELECT * FROM ownership"
+
+COMPANY_ROWS_CTE = f"""companies AS (
+  SELECT * FROM ({CLEAN_COMPANY_LEDGER_SQL}) WHERE transaction_date IS NOT NULL
+)"""
+
+HOLDINGS_CTE = f"""{COMPANY_ROWS_CTE},
+holdings AS (
+  SELECT company_name, fund_name, transaction_date,
+         CAST(sum(transaction_amount) AS DECIMAL(38,0)) AS company_valuation_in_fund,
+         count(*) AS source_rows
+  FROM companies WHERE company_name IS NOT NULL
+  GROUP BY company_name, fund_name, transaction_date
+)"""
+
+HOLDING_TOTALS_SQL = f"WITH {HOLDINGS_CTE} SELECT * FROM holdings"
+
+COMPANY_KEY_SQL = "md5(company_name || '-' || strftime(transaction_date, '%Y-%m-%d'))"
+
+BY_COMMITMENT_CTE = f"""{OWNERSHIP_CTE},
+{COMPANY_ROWS_CTE},
+by_commitment AS (
+  SELECT {COMPANY_KEY_SQL} AS surrogate_key, company_name, transaction_date AS date,
+         CAST(sum(k.transaction_amount * o.ownership) AS DECIMAL(38,6)) AS company_nav
+  FROM companies k LEFT JOIN ownership o ON k.fund_name = o.fund_name
+  WHERE k.company_name IS NOT NULL
+  GROUP BY company_name, transaction_date
+)"""
+
+COMPANY_NAV_BY_COMMITMENT_SQL = f"WITH {BY_COMMITMENT_CTE} SELECT * FROM by_commitment"
+
+RATIOS_CTE = f"""{NAV_CTE},
+{HOLDINGS_CTE},
+ratios AS (
+  SELECT h.company_name, h.fund_name, h.transaction_date AS company_valuation_date,
+         h.company_valuation_in_fund, n.nav AS fund_nav,
+         {ratio_sql('n.nav', 'h.company_valuation_in_fund')} AS ratio
+  FROM holdings h JOIN navs n ON h.fund_name = n.fund_name AND h.transaction_date = n.transaction_date
+)"""
+
+HOLDING_NAV_RATIO_SQL = f"WITH {RATIOS_CTE} SELECT * FROM ratios"
+
+RATIO_SUM_CTE = f"""{RATIOS_CTE},
+ratio_sums AS (
+  SELECT fund_name, company_valuation_date, CAST(sum(ratio) AS DECIMAL(38,6)) AS r
+  FROM ratios GROUP BY fund_name, company_valuation_date
+),
+ratio_sum_nav AS (
+  SELECT {COMPANY_KEY_SQL} AS surrogate_key, company_name, transaction_date AS company_valuation_date,
+         CAST(sum(k.transaction_amount * s.r) AS DECIMAL(38,6)) AS company_nav
+  FROM companies k JOIN ratio_sums s
+    ON k.fund_name = s.fund_name AND k.transaction_date = s.company_valuation_date
+  WHERE k.company_name IS NOT NULL
+  GROUP BY company_name, transaction_date
+)"""
+
+COMPANY_NAV_RATIO_SUM_SQL = f"WITH {RATIO_SUM_CTE} SELECT * FROM ratio_sum_nav"
+
+PRO_RATA_CTE = f"""{DAILY_CTE},
+{HOLDINGS_CTE},
+fund_totals AS (
+  SELECT h.fund_name, h.transaction_date, sum(h.company_valuation_in_fund) AS total, any_value(d.nav) AS nav
+  FROM holdings h JOIN daily d ON h.fund_name = d.fund_name AND h.transaction_date = d.date
+  GROUP BY h.fund_name, h.transaction_date
+),
+pro_rata AS (
+  SELECT {COMPANY_KEY_SQL} AS surrogate_key, company_name, transaction_date AS date,
+         CAST(sum({ratio_sql('CAST(h.company_valuation_in_fund AS HUGEINT) * CAST(t.nav AS HUGEINT)', 't.total')})
+              AS DECIMAL(38,6)) AS company_nav
+  FROM holdings h JOIN fund_totals t USING (fund_name, transaction_date)
+  GROUP BY company_name, transaction_date
+)"""
+
+COMPANY_NAV_PRO_RATA_SQL = f"WITH {PRO_RATA_CTE} SELECT * FROM pro_rata"
+
+COMPARE_NAV_METHODS_SQL = f"""WITH {BY_COMMITMENT_CTE},
+{PRO_RATA_CTE.replace(COMPANY_ROWS_CTE + ",", "", 1).replace(f"clean AS ({CLEAN_FUND_LEDGER_SQL}),", "", 1)}
+SELECT company_name, date, a.company_nav AS nav_commitment, b.company_nav AS nav_pro_rata,
+       CAST(b.company_nav - a.company_nav AS DECIMAL(38,6)) AS difference
+FROM by_commitment a FULL OUTER JOIN pro_rata b USING (company_name, date)"""
+
+ORPHAN_VALUATIONS_SQL = f"""WITH {NAV_CTE},
+{COMPANY_ROWS_CTE}
+SELECT fund_name, company_id, company_name, transaction_index, transaction_date, transaction_amount,
+       CASE WHEN EXISTS (SELECT 1 FROM navs n WHERE n.fund_name = k.fund_name)
+            THEN 'no_nav_on_date' ELSE 'no_fund' END AS reason
+FROM companies k
+WHERE NOT EXISTS (SELECT 1 FROM navs n WHERE n.fund_name = k.fund_name AND n.transaction_date = k.transaction_date)"""
+
+OWNERSHIP_GAPS_SQL = f"""WITH {OWNERSHIP_CTE},
+{COMPANY_ROWS_CTE},
+held AS (SELECT fund_name, count(*) AS company_rows FROM companies GROUP BY fund_name),
+owned AS (
+  SELECT fund_name, count(*) AS n, count(ownership) AS sized, sum(ownership) AS total FROM ownership GROUP BY fund_name
+),
+reasons AS (
+  SELECT h.fund_name,
+         CASE WHEN o.fund_name IS NULL THEN 'no_commitment'
+              WHEN o.sized = 0 THEN 'no_size'
+              WHEN o.total = 0 THEN 'zero_ownership' END AS reason,
+         h.company_rows
+  FROM held h LEFT JOIN owned o ON h.fund_name = o.fund_name
+)
+SELECT * FROM reasons WHERE reason IS NOT NULL"""
+
+SECTOR_EXPOSURE_SQL = f"""WITH {OWNERSHIP_CTE},
+{COMPANY_ROWS_CTE}
+SELECT k.sector, k.transaction_date AS date,
+       CAST(sum(k.transaction_amount * o.ownership) AS DECIMAL(38,6)) AS nav,
+       count(DISTINCT k.company_name) AS companies
+FROM companies k LEFT JOIN ownership o ON k.fund_name = o.fund_name
+WHERE k.company_name IS NOT NULL
+GROUP BY k.sector, k.transaction_date"""
+
+NAV_SWINGS_SQL = f"""WITH {BY_COMMITMENT_CTE},
+pairs AS (
+  SELECT company_name, date, lag(date) OVER w AS previous_date, lag(company_nav) OVER w AS previous_nav, company_nav
+  FROM by_commitment WINDOW w AS (PARTITION BY company_name ORDER BY date)
+)
+SELECT company_name, date, previous_date, previous_nav, company_nav,
+       CAST(company_nav - previous_nav AS DOUBLE) / CAST(abs(previous_nav) AS DOUBLE) AS change
+FROM pairs
+WHERE previous_nav IS NOT NULL AND previous_nav <> 0 AND company_nav IS NOT NULL
+  AND abs(company_nav - previous_nav) >= 0.5 * abs(previous_nav)"""
+
+TOP_COMPANIES_BY_NAV_SQL = f"""WITH {BY_COMMITMENT_CTE},
+ranked AS (
+  SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY company_nav DESC, company_name ASC) AS INTEGER) AS rank,
+         company_name, company_nav
+  FROM by_commitment WHERE company_nav IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 10"""

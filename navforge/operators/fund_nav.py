@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from navforge.functions.keys import surrogate_key
 from navforge.functions.parsing import WHOLE
+from navforge.operators.cleaning import CLEAN_FUND_LEDGER_SQL
 
 CALL = "CALL"
 DISTRIBUTION = "DISTRIBUTION"
@@ -335,3 +336,145 @@ def fund_size_conflicts(clean_funds: DataFrame) -> DataFrame:
         )
         .where(F.col("sizes") > 1)
     )
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their
+# names; tests compare the jobs with it.
+
+TYPE_ORDER_SQL = "CASE transaction_type WHEN 'CALL' THEN 0 WHEN 'DISTRIBUTION' THEN 1 ELSE 2 END"
+
+NAV_EVENTS_CTE = f"""clean AS ({CLEAN_FUND_LEDGER_SQL}),
+events AS (
+  SELECT * FROM clean
+  WHERE transaction_type IN ('CALL', 'DISTRIBUTION', 'VALUATION')
+    AND fund_name IS NOT NULL AND transaction_date IS NOT NULL AND transaction_amount IS NOT NULL
+)"""
+
+COLLAPSED_CTE = f"""{NAV_EVENTS_CTE},
+collapsed AS (
+  SELECT fund_name, transaction_type, transaction_date,
+         max(transaction_amount) AS transaction_amount, count(*) AS source_rows
+  FROM events GROUP BY fund_name, transaction_type, transaction_date
+)"""
+
+LATEST_INDEX_COLLAPSED_CTE = f"""{NAV_EVENTS_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY fund_name, transaction_type, transaction_date
+           ORDER BY transaction_index DESC NULLS LAST, transaction_amount DESC) AS rn
+  FROM events
+),
+collapsed AS (
+  SELECT fund_name, transaction_type, transaction_date, transaction_amount FROM ranked WHERE rn = 1
+)"""
+
+
+def _nav_chain(collapsed_cte: str) -> str:
+    return f"""{collapsed_cte},
+segmented AS (
+  SELECT *, {TYPE_ORDER_SQL} AS type_order,
+         CAST(sum(CASE WHEN transaction_type = 'VALUATION' THEN 1 ELSE 0 END) OVER (
+           PARTITION BY fund_name ORDER BY transaction_date, {TYPE_ORDER_SQL}
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS segment
+  FROM collapsed
+),
+navs AS (
+  SELECT *, CAST(sum(transaction_amount) OVER (
+           PARTITION BY fund_name, segment ORDER BY transaction_date, type_order
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,0)) AS nav
+  FROM segmented
+)"""
+
+
+NAV_CTE = _nav_chain(COLLAPSED_CTE)
+
+DAILY_CTE = f"""{NAV_CTE},
+daily AS (
+  SELECT fund_name, transaction_date AS date, arg_max(nav, type_order) AS nav
+  FROM navs GROUP BY fund_name, transaction_date
+)"""
+
+KEY_SQL = "md5(fund_name || '-' || strftime(transaction_date, '%Y-%m-%d'))"
+
+SAME_DAY_COLLAPSE_SQL = f"WITH {COLLAPSED_CTE} SELECT * FROM collapsed"
+
+VALUATION_SEGMENTS_SQL = f"""WITH {NAV_CTE}
+SELECT fund_name, transaction_type, transaction_date, transaction_amount, segment FROM segmented"""
+
+FUND_NAV_SQL = f"""WITH {NAV_CTE}
+SELECT {KEY_SQL} AS surrogate_key, fund_name, transaction_date AS date, nav FROM navs"""
+
+FUND_NAV_LATEST_INDEX_SQL = f"""WITH {_nav_chain(LATEST_INDEX_COLLAPSED_CTE)}
+SELECT {KEY_SQL} AS surrogate_key, fund_name, transaction_date AS date, nav FROM navs"""
+
+FUND_NAV_DAILY_SQL = f"""WITH {DAILY_CTE}
+SELECT md5(fund_name || '-' || strftime(date, '%Y-%m-%d')) AS surrogate_key, fund_name, date, nav FROM daily"""
+
+FUND_NAV_AS_OF_SQL = f"""WITH {DAILY_CTE}
+SELECT fund_name, max(date) AS nav_date, arg_max(nav, date) AS nav
+FROM daily WHERE date <= DATE '2021-12-31' GROUP BY fund_name"""
+
+QUARTER_END_SQL = "last_day(make_date(CAST(q // 4 AS BIGINT), CAST((q % 4) * 3 + 3 AS BIGINT), 1))"
+
+FUND_NAV_QUARTERLY_SQL = f"""WITH {DAILY_CTE},
+spans AS (
+  SELECT fund_name, min(year(date) * 4 + quarter(date) - 1) AS q0, max(year(date) * 4 + quarter(date) - 1) AS q1
+  FROM daily GROUP BY fund_name
+),
+quarters AS (
+  SELECT fund_name, {QUARTER_END_SQL} AS quarter_end
+  FROM (SELECT fund_name, unnest(generate_series(q0, q1)) AS q FROM spans)
+)
+SELECT q.fund_name, q.quarter_end, max(d.date) AS nav_date, arg_max(d.nav, d.date) AS nav
+FROM quarters q JOIN daily d ON d.fund_name = q.fund_name AND d.date <= q.quarter_end
+GROUP BY q.fund_name, q.quarter_end"""
+
+FUND_NAV_SWINGS_SQL = f"""WITH {DAILY_CTE},
+pairs AS (
+  SELECT fund_name, date, lag(date) OVER w AS previous_date, lag(nav) OVER w AS previous_nav, nav
+  FROM daily WINDOW w AS (PARTITION BY fund_name ORDER BY date)
+)
+SELECT fund_name, date, previous_date, previous_nav, nav,
+       CAST(nav - previous_nav AS DOUBLE) / CAST(abs(previous_nav) AS DOUBLE) AS change
+FROM pairs
+WHERE previous_nav IS NOT NULL AND previous_nav <> 0 AND abs(nav - previous_nav) >= 0.5 * abs(previous_nav)"""
+
+FUND_FLOW_TOTALS_SQL = f"""WITH clean AS ({CLEAN_FUND_LEDGER_SQL})
+SELECT fund_name,
+       CAST(coalesce(sum(CASE WHEN transaction_type = 'COMMITMENT' THEN transaction_amount END), 0) AS DECIMAL(38,0)) AS commitment_total,
+       CAST(coalesce(sum(CASE WHEN transaction_type = 'CALL' THEN transaction_amount END), 0) AS DECIMAL(38,0)) AS call_total,
+       CAST(coalesce(sum(CASE WHEN transaction_type = 'DISTRIBUTION' THEN transaction_amount END), 0) AS DECIMAL(38,0)) AS distribution_total,
+       count(*) FILTER (WHERE transaction_type = 'VALUATION') AS valuations,
+       min(transaction_date) AS first_date, max(transaction_date) AS last_date
+FROM clean WHERE transaction_type IN ('COMMITMENT', 'CALL', 'DISTRIBUTION', 'VALUATION')
+GROUP BY fund_name"""
+
+SAME_DAY_CONFLICTS_SQL = f"""WITH {NAV_EVENTS_CTE},
+per_type AS (
+  SELECT fund_name, transaction_date, transaction_type, count(*) AS n FROM events GROUP BY ALL
+)
+SELECT fund_name, transaction_date AS date, string_agg(transaction_type, ',' ORDER BY transaction_type) AS types,
+       CAST(sum(n) AS BIGINT) AS source_rows
+FROM per_type GROUP BY fund_name, transaction_date HAVING count(*) > 1"""
+
+SIGN_ANOMALIES_SQL = f"""WITH clean AS ({CLEAN_FUND_LEDGER_SQL})
+SELECT fund_name, transaction_index, transaction_date, transaction_type, transaction_amount FROM clean
+WHERE (transaction_type = 'CALL' AND transaction_amount < 0)
+   OR (transaction_type = 'DISTRIBUTION' AND transaction_amount > 0)"""
+
+VALUATION_GAPS_SQL = f"""WITH clean AS ({CLEAN_FUND_LEDGER_SQL}),
+covered AS (
+  SELECT DISTINCT fund_name, year(transaction_date) * 4 + quarter(transaction_date) - 1 AS q FROM clean
+  WHERE transaction_type = 'VALUATION' AND fund_name IS NOT NULL AND transaction_date IS NOT NULL
+),
+spans AS (SELECT fund_name, min(q) AS q0, max(q) AS q1 FROM covered GROUP BY fund_name),
+inside AS (
+  SELECT fund_name, unnest(generate_series(q0 + 1, q1 - 1)) AS q FROM spans WHERE q1 - q0 > 1
+)
+SELECT fund_name, {QUARTER_END_SQL} AS quarter_end FROM inside
+WHERE NOT EXISTS (SELECT 1 FROM covered c WHERE c.fund_name = inside.fund_name AND c.q = inside.q)"""
+
+FUND_SIZE_CONFLICTS_SQL = f"""WITH clean AS ({CLEAN_FUND_LEDGER_SQL})
+SELECT fund_name, count(DISTINCT fund_size) AS sizes, min(fund_size) AS min_size, max(fund_size) AS max_size,
+       count(fund_size) AS rows
+FROM clean WHERE fund_size IS NOT NULL GROUP BY fund_name HAVING count(DISTINCT fund_size) > 1"""
