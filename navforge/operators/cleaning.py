@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from navforge.functions.parsing import day_first_date, is_whole_number_text, whole_number
 from navforge.functions.parsing import day_first_date_sql as _date_sql
 from navforge.functions.parsing import whole_number_sql as _num_sql
-from navforge.functions.text import WHITE_SPACE, matches_token, strip_white_space
+from navforge.functions.text import WHITE_SPACE, matches_token, strip_white_space, strip_white_space_sql
 from navforge.sources.ledgers import COMPANY_COLUMNS, COMPANY_SHEET, FUND_COLUMNS, FUND_SHEET
 from navforge.sources.lookup import join_lookup
 
@@ -306,26 +306,18 @@ PARSE_FAILURES_SQL = (
     + _failures_sql("company_ledger", COMPANY_SHEET, COMPANY_PARSED)
 )
 
-# Strip of Unicode white space, as ``strip_white_space`` does.
-_WS = "[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]"
-
-
-def _strip_sql(c: str) -> str:
-    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
-
-
 NULLIFY_TOKENS_SQL = (
     "SELECT fund_name, company_id, company_name, transaction_type, transaction_index, "
     "transaction_date, transaction_amount, "
     + ", ".join(
-        f"CASE WHEN upper({_strip_sql(c)}) IN ('', 'NA', 'N/A') THEN NULL ELSE {c} END AS {c}"
+        f"CASE WHEN upper({strip_white_space_sql(c)}) IN ('', 'NA', 'N/A') THEN NULL ELSE {c} END AS {c}"
         for c in DESCRIPTIVE_COLUMNS
     )
     + ", extract_id FROM company_ledger"
 )
 
 _ALIASES_SQL = f"""aliases AS (
-  SELECT upper({_strip_sql('alias')}) AS k, arg_min(country, alias) AS std_country,
+  SELECT upper({strip_white_space_sql('alias')}) AS k, arg_min(country, alias) AS std_country,
          arg_min(region, alias) AS std_region
   FROM country_aliases GROUP BY 1
 )"""
@@ -335,13 +327,13 @@ SELECT c.transaction_index, c.extract_id, c.fund_name, c.company_name,
        CASE WHEN a.k IS NOT NULL THEN a.std_country ELSE c.country END AS country,
        CASE WHEN a.k IS NOT NULL THEN a.std_region ELSE c.region END AS region,
        a.k IS NOT NULL AS matched
-FROM company_ledger c LEFT JOIN aliases a ON upper({_strip_sql('c.country')}) = a.k"""
+FROM company_ledger c LEFT JOIN aliases a ON upper({strip_white_space_sql('c.country')}) = a.k"""
 
 REGION_MISMATCHES_SQL = f"""WITH {_ALIASES_SQL}
 SELECT c.transaction_index, c.extract_id, c.company_name, c.country, c.region,
        a.std_region AS expected_region
-FROM company_ledger c JOIN aliases a ON upper({_strip_sql('c.country')}) = a.k
-WHERE c.region IS NULL OR upper({_strip_sql('c.region')}) <> upper({_strip_sql('a.std_region')})"""
+FROM company_ledger c JOIN aliases a ON upper({strip_white_space_sql('c.country')}) = a.k
+WHERE c.region IS NULL OR upper({strip_white_space_sql('c.region')}) <> upper({strip_white_space_sql('a.std_region')})"""
 
 NON_INTEGER_INDEX_SQL = "\nUNION ALL\n".join(
     f"SELECT '{sheet}' AS sheet, fund_name, transaction_index, extract_id FROM {table} "

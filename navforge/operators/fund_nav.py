@@ -478,3 +478,6 @@ FUND_SIZE_CONFLICTS_SQL = f"""WITH clean AS ({CLEAN_FUND_LEDGER_SQL})
 SELECT fund_name, count(DISTINCT fund_size) AS sizes, min(fund_size) AS min_size, max(fund_size) AS max_size,
        count(fund_size) AS rows
 FROM clean WHERE fund_size IS NOT NULL GROUP BY fund_name HAVING count(DISTINCT fund_size) > 1"""
+
+NAV_REPORT_EXTRACT_SQL = f"""SELECT * FROM ({FUND_NAV_SQL})
+WHERE date BETWEEN DATE '2020-01-01' AND DATE '2021-12-31'"""

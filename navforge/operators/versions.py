@@ -19,7 +19,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navforge.operators.cleaning import clean_company_columns, clean_fund_columns
+from navforge.functions.parsing import whole_number, whole_number_sql
+from navforge.operators.cleaning import (
+    CLEAN_COMPANY_COLUMNS_SQL,
+    CLEAN_FUND_COLUMNS_SQL,
+    clean_company_columns,
+    clean_fund_columns,
+)
 from navforge.sources.ledgers import COMPANY_COLUMNS, FUND_COLUMNS
 from navforge.sources.lookup import join_lookup
 
@@ -64,16 +70,12 @@ def current_versions(
 
 def fund_ledger_upsert(fund_raw: DataFrame, extracts: DataFrame) -> DataFrame:
     """The current fund ledger: one cleaned row per sheet row, the latest export's version winning."""
-    from navforge.functions.parsing import whole_number
-
     current = current_versions(fund_raw, extracts, FUND_COLUMNS, whole_number("transaction_amount"))
     return current.select("raw_index", "extract_id", *clean_fund_columns())
 
 
 def company_ledger_upsert(company_raw: DataFrame, extracts: DataFrame) -> DataFrame:
     """The current company ledger: one cleaned row per sheet row, the latest export's version winning."""
-    from navforge.functions.parsing import whole_number
-
     current = current_versions(company_raw, extracts, COMPANY_COLUMNS, whole_number("transaction_amount"))
     return current.select("raw_index", "extract_id", *clean_company_columns())
 
@@ -86,8 +88,6 @@ def audit_columns(fund_raw: DataFrame, extracts: DataFrame) -> DataFrame:
     after the latest load of any other version; with one version it equals
     ``first_loaded_at``.
     """
-    from navforge.functions.parsing import whole_number
-
     business = FUND_COLUMNS
     loaded = with_load_time(fund_raw, extracts).withColumn(
         "_version", F.struct(*business)
@@ -117,3 +117,59 @@ def audit_columns(fund_raw: DataFrame, extracts: DataFrame) -> DataFrame:
         )
     )
     return changed.select("transaction_index", "first_loaded_at", "last_changed_at")
+
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their
+# names; tests compare the jobs with it.
+
+
+def _ranked_sql(table: str, columns: tuple[str, ...]) -> str:
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in columns)
+    return f"""loaded AS (
+  SELECT r.*, e.extracted_at FROM {table} r JOIN ledger_extracts e ON r.extract_id = e.extract_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY transaction_index
+           ORDER BY extracted_at DESC, extract_id DESC,
+                    {whole_number_sql('transaction_amount')} DESC NULLS LAST, {order}) AS rn
+  FROM loaded
+)"""
+
+
+FUND_CURRENT_CTE = _ranked_sql("fund_ledger", FUND_COLUMNS) + f""",
+current_funds AS (
+  SELECT transaction_index AS raw_index, extract_id, {CLEAN_FUND_COLUMNS_SQL} FROM ranked WHERE rn = 1
+)"""
+
+COMPANY_CURRENT_CTE = _ranked_sql("company_ledger", COMPANY_COLUMNS) + f""",
+current_companies AS (
+  SELECT transaction_index AS raw_index, extract_id, {CLEAN_COMPANY_COLUMNS_SQL} FROM ranked WHERE rn = 1
+)"""
+
+FUND_LEDGER_UPSERT_SQL = f"WITH {FUND_CURRENT_CTE} SELECT * FROM current_funds"
+COMPANY_LEDGER_UPSERT_SQL = f"WITH {COMPANY_CURRENT_CTE} SELECT * FROM current_companies"
+
+_SAME_VERSION = " AND ".join(f"l.{c} IS NOT DISTINCT FROM c.{c}" for c in FUND_COLUMNS)
+
+AUDIT_COLUMNS_SQL = f"""WITH {_ranked_sql("fund_ledger", FUND_COLUMNS)},
+current_version AS (SELECT * FROM ranked WHERE rn = 1),
+tagged AS (
+  SELECT l.transaction_index, l.extracted_at, ({_SAME_VERSION}) AS is_current
+  FROM loaded l JOIN current_version c ON l.transaction_index = c.transaction_index
+),
+with_other AS (
+  SELECT *, max(CASE WHEN NOT is_current THEN extracted_at END) OVER (PARTITION BY transaction_index) AS other_latest
+  FROM tagged
+)
+SELECT transaction_index, min(extracted_at) AS first_loaded_at,
+       min(CASE WHEN is_current AND (other_latest IS NULL OR extracted_at >= other_latest) THEN extracted_at END)
+         AS last_changed_at
+FROM with_other GROUP BY transaction_index"""
+
+REFERENCE_SQL = {
+    "fund_ledger_upsert": FUND_LEDGER_UPSERT_SQL,
+    "company_ledger_upsert": COMPANY_LEDGER_UPSERT_SQL,
+    "audit_columns": AUDIT_COLUMNS_SQL,
+}
