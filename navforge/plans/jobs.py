@@ -443,3 +443,27 @@ def nav_report_extract(spark: SparkSession, folder: str) -> DataFrame:
     kept = store.write(report_extract(nav, REPORT_START, REPORT_END, "date"), "nav_report_rows")
     write_report(kept, store.path("reports"), REPORT_RUN_DATE)
     return kept
+
+
+def publish_table_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the three NAV tables with column descriptions, table docs and owner and team labels.
+
+    Returns one row per published column with its type, description and the
+    table's description, owner and team, as read back from the stored files.
+    """
+    from navforge.sources.publish import NAV_TABLE_DOCS, column_docs, publish, write_table_docs
+
+    store = store_for(spark, folder)
+    funds = _clean_funds(spark, folder)
+    companies = _clean_companies(spark, folder)
+    docs = {d.name: d for d in NAV_TABLE_DOCS}
+    nav = publish(spark, store, fn.fund_nav(funds), docs["fund_nav"])
+    publish(
+        spark,
+        store,
+        company_nav.company_nav_by_commitment(companies, company_nav.commitment_ownership(funds)),
+        docs["company_nav"],
+    )
+    publish(spark, store, company_nav.company_nav_ratio_sum(companies, nav), docs["company_nav_new"])
+    write_table_docs(spark, store, NAV_TABLE_DOCS)
+    return column_docs(spark, store, NAV_TABLE_DOCS)

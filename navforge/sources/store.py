@@ -25,10 +25,16 @@ TABLES_FOLDER = "navforge_tables"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Without that setting, the session's warehouse folder is used: it is the
+    other location a cluster configures for tables every node can reach.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder or pass a TableStore root"
