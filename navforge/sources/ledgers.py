@@ -59,12 +59,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every task slot when the files give fewer splits than slots.
+
+    A ledger delivered as one file with one row group is read by one task, and
+    every per-row step before the first shuffle (text parsing above all) would
+    run in that task alone. A round-robin repartition then lets all slots share
+    the work. Large inputs already split into at least as many partitions as
+    there are slots and are returned unchanged, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def fund_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, FUND_LEDGER)
+    return spread(read_table(spark, folder, FUND_LEDGER))
 
 
 def company_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, COMPANY_LEDGER)
+    return spread(read_table(spark, folder, COMPANY_LEDGER))
 
 
 def ledger_extracts(spark: SparkSession, folder: str) -> DataFrame:
