@@ -142,7 +142,12 @@ def fund_nav_daily(clean_funds: DataFrame) -> DataFrame:
     VALUATION) order, so on a valuation day it equals the valuation. The
     grouping reuses the windows' partitioning on fund and adds no shuffle.
     """
-    events = running_nav(collapse_same_day(clean_funds).drop("source_rows"))
+    return daily_nav(collapse_same_day(clean_funds).drop("source_rows"))
+
+
+def daily_nav(collapsed: DataFrame) -> DataFrame:
+    """Day-grain NAV table from collapsed events: the NAV after each day's last event."""
+    events = running_nav(collapsed)
     daily = events.groupBy(FUND, DATE).agg(F.max_by("nav", type_order()).alias("nav"))
     return _as_nav_table(daily)
 
@@ -338,6 +343,77 @@ def fund_size_conflicts(clean_funds: DataFrame) -> DataFrame:
     )
 
 
+def nav_roll_forward(clean_funds: DataFrame) -> DataFrame:
+    """Quarterly NAV bridge per fund: opening NAV + calls + distributions + valuation change = closing NAV.
+
+    Closing NAV is the quarter-end NAV of ``fund_nav_quarterly``; opening NAV is
+    the previous quarter's closing NAV (0 in a fund's first quarter). Calls and
+    distributions are the collapsed events of the quarter, as fund NAV counts
+    them, and the valuation change is what remains. Flows are summed per fund
+    and quarter by an aggregate with a map-side step; the quarter rows per fund
+    are bounded by the calendar.
+    """
+    collapsed = collapse_same_day(clean_funds).drop("source_rows")
+    closing = fund_nav_quarterly(daily_nav(collapsed))
+    flows = (
+        collapsed.where(F.col(TYPE).isin(CALL, DISTRIBUTION))
+        .groupBy(F.col(FUND).alias("fund_name"), quarter_end(quarter_number(F.col(DATE))).alias("quarter_end"))
+        .agg(
+            F.sum(F.when(F.col(TYPE) == CALL, F.col(AMOUNT))).alias("calls"),
+            F.sum(F.when(F.col(TYPE) == DISTRIBUTION, F.col(AMOUNT))).alias("distributions"),
+        )
+    )
+    by_quarter = Window.partitionBy("fund_name").orderBy("quarter_end")
+    zero = F.lit(0).cast(WHOLE)
+    bridge = (
+        closing.join(flows, ["fund_name", "quarter_end"], "left")
+        .withColumn("opening_nav", F.coalesce(F.lag("nav").over(by_quarter), zero).cast(WHOLE))
+        .withColumn("calls", F.coalesce("calls", zero).cast(WHOLE))
+        .withColumn("distributions", F.coalesce("distributions", zero).cast(WHOLE))
+    )
+    change = F.col("nav") - F.col("opening_nav") - F.col("calls") - F.col("distributions")
+    return bridge.select(
+        "fund_name",
+        "quarter_end",
+        "opening_nav",
+        "calls",
+        "distributions",
+        change.cast(WHOLE).alias("valuation_change"),
+        F.col("nav").alias("closing_nav"),
+    )
+
+
+def _multiple(numerator: Column, paid_in: Column) -> Column:
+    return F.when(paid_in != 0, numerator.cast("double") / paid_in.cast("double"))
+
+
+def fund_performance_multiples(roll_forward: DataFrame) -> DataFrame:
+    """Investor multiples per fund at each quarter end, from the NAV roll-forward.
+
+    ``paid_in`` is the calls to date, ``distributed`` the distributions to date
+    with their sign turned (distributions are recorded negative), ``nav`` the
+    closing NAV. DPI = distributed / paid-in, RVPI = NAV / paid-in, TVPI = DPI +
+    RVPI, as doubles; NULL while nothing has been paid in.
+    """
+    to_date = Window.partitionBy("fund_name").orderBy("quarter_end").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = roll_forward.select(
+        "fund_name",
+        "quarter_end",
+        F.sum("calls").over(to_date).cast(WHOLE).alias("paid_in"),
+        (-F.sum("distributions").over(to_date)).cast(WHOLE).alias("distributed"),
+        F.col("closing_nav").alias("nav"),
+    )
+    paid_in = F.col("paid_in")
+    return running.select(
+        "*",
+        _multiple(F.col("distributed"), paid_in).alias("dpi"),
+        _multiple(F.col("nav"), paid_in).alias("rvpi"),
+        _multiple(F.col("distributed") + F.col("nav"), paid_in).alias("tvpi"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables registered as views under their
 # names; tests compare the jobs with it.
 
@@ -481,3 +557,54 @@ FROM clean WHERE fund_size IS NOT NULL GROUP BY fund_name HAVING count(DISTINCT
 
 NAV_REPORT_EXTRACT_SQL = f"""SELECT * FROM ({FUND_NAV_SQL})
 WHERE date BETWEEN DATE '2020-01-01' AND DATE '2021-12-31'"""
+
+QUARTERLY_CTE = f"""{DAILY_CTE},
+spans AS (
+  SELECT fund_name, min(year(date) * 4 + quarter(date) - 1) AS q0, max(year(date) * 4 + quarter(date) - 1) AS q1
+  FROM daily GROUP BY fund_name
+),
+quarters AS (
+  SELECT fund_name, {QUARTER_END_SQL} AS quarter_end
+  FROM (SELECT fund_name, unnest(generate_series(q0, q1)) AS q FROM spans)
+),
+quarterly AS (
+  SELECT q.fund_name, q.quarter_end, arg_max(d.nav, d.date) AS nav
+  FROM quarters q JOIN daily d ON d.fund_name = q.fund_name AND d.date <= q.quarter_end
+  GROUP BY q.fund_name, q.quarter_end
+)"""
+
+ROLL_FORWARD_CTE = f"""{QUARTERLY_CTE},
+flows AS (
+  SELECT fund_name, last_day(make_date(year(transaction_date), quarter(transaction_date) * 3, 1)) AS quarter_end,
+         sum(CASE WHEN transaction_type = 'CALL' THEN transaction_amount END) AS calls,
+         sum(CASE WHEN transaction_type = 'DISTRIBUTION' THEN transaction_amount END) AS distributions
+  FROM collapsed WHERE transaction_type IN ('CALL', 'DISTRIBUTION') GROUP BY ALL
+),
+roll_forward AS (
+  SELECT q.fund_name, q.quarter_end,
+         CAST(coalesce(lag(q.nav) OVER (PARTITION BY q.fund_name ORDER BY q.quarter_end), 0) AS DECIMAL(38,0)) AS opening_nav,
+         CAST(coalesce(f.calls, 0) AS DECIMAL(38,0)) AS calls,
+         CAST(coalesce(f.distributions, 0) AS DECIMAL(38,0)) AS distributions,
+         q.nav AS closing_nav
+  FROM quarterly q LEFT JOIN flows f ON q.fund_name = f.fund_name AND q.quarter_end = f.quarter_end
+)"""
+
+NAV_ROLL_FORWARD_SQL = f"""WITH {ROLL_FORWARD_CTE}
+SELECT fund_name, quarter_end, opening_nav, calls, distributions,
+       CAST(closing_nav - opening_nav - calls - distributions AS DECIMAL(38,0)) AS valuation_change, closing_nav
+FROM roll_forward"""
+
+FUND_PERFORMANCE_MULTIPLES_SQL = f"""WITH {ROLL_FORWARD_CTE},
+running AS (
+  SELECT fund_name, quarter_end,
+         CAST(sum(calls) OVER w AS DECIMAL(38,0)) AS paid_in,
+         CAST(-sum(distributions) OVER w AS DECIMAL(38,0)) AS distributed,
+         closing_nav AS nav
+  FROM roll_forward
+  WINDOW w AS (PARTITION BY fund_name ORDER BY quarter_end ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT *,
+       CASE WHEN paid_in <> 0 THEN CAST(distributed AS DOUBLE) / CAST(paid_in AS DOUBLE) END AS dpi,
+       CASE WHEN paid_in <> 0 THEN CAST(nav AS DOUBLE) / CAST(paid_in AS DOUBLE) END AS rvpi,
+       CASE WHEN paid_in <> 0 THEN CAST(distributed + nav AS DOUBLE) / CAST(paid_in AS DOUBLE) END AS tvpi
+FROM running"""

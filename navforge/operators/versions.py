@@ -8,15 +8,17 @@ amount (NULL lowest) wins, then the smallest raw values column by column in
 table order (NULL first). "Latest wins" is associative, so merging all exports
 at once equals applying them one at a time in order.
 
-The choice is a single ``min_by`` over a preference key, a hash aggregate that
-combines map-side, rather than a sort of every row by index.
+The choice is a single ``min_by`` over a preference key in one grouped
+aggregate. Its partial step runs before the shuffle, so repeated rows of a
+sheet row combine in each task; only one candidate per sheet row and task
+crosses the network.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navforge.functions.parsing import whole_number, whole_number_sql
@@ -86,38 +88,30 @@ def audit_columns(fund_raw: DataFrame, extracts: DataFrame) -> DataFrame:
     A version is the tuple of the nine raw business columns (NULL equal to
     NULL). ``last_changed_at`` is the earliest load of the current version at or
     after the latest load of any other version; with one version it equals
-    ``first_loaded_at``.
+    ``first_loaded_at``. The window per sheet row holds one row per version and
+    load time of that row, a size bounded by how often the row was re-sent.
     """
     business = FUND_COLUMNS
-    loaded = with_load_time(fund_raw, extracts).withColumn(
-        "_version", F.struct(*business)
-    )
-    current = (
-        loaded.groupBy("transaction_index")
-        .agg(
-            F.min_by("_version", _preference(business, whole_number("transaction_amount"))).alias("_current"),
-            F.min("extracted_at").alias("first_loaded_at"),
-        )
-    )
-    tagged = loaded.select("transaction_index", "extracted_at", "_version").join(
-        current, "transaction_index", "inner"
-    )
+    loaded = with_load_time(fund_raw, extracts)
+    # One row per sheet row, version and load time, with the best preference
+    # key seen there; the ledger is scanned once and duplicates collapse map-side.
+    loads = loaded.groupBy(
+        "transaction_index", F.struct(*business).alias("_version"), "extracted_at"
+    ).agg(F.min(_preference(business, whole_number("transaction_amount"))).alias("_pref"))
+    per_row = Window.partitionBy("transaction_index")
+    current = F.min_by("_version", "_pref").over(per_row)
     is_current = F.col("_version").eqNullSafe(F.col("_current"))
-    other_latest = tagged.groupBy("transaction_index").agg(
-        F.max(F.when(~is_current, F.col("extracted_at"))).alias("_other_latest"),
+    tagged = loads.withColumn("_current", current).withColumn(
+        "_other_latest", F.max(F.when(~is_current, F.col("extracted_at"))).over(per_row)
     )
-    changed = (
-        tagged.where(is_current)
-        .join(other_latest, "transaction_index", "inner")
-        .where(F.col("_other_latest").isNull() | (F.col("extracted_at") >= F.col("_other_latest")))
-        .groupBy("transaction_index")
-        .agg(
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.min("extracted_at").alias("last_changed_at"),
-        )
+    changed_at = F.when(
+        is_current & (F.col("_other_latest").isNull() | (F.col("extracted_at") >= F.col("_other_latest"))),
+        F.col("extracted_at"),
+    )
+    return tagged.groupBy("transaction_index").agg(
+        F.min("extracted_at").alias("first_loaded_at"),
+        F.min(changed_at).alias("last_changed_at"),
     )
-    return changed.select("transaction_index", "first_loaded_at", "last_changed_at")
-
 
 
 # Reference SQL (DuckDB) over the raw tables registered as views under their

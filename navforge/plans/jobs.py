@@ -138,6 +138,14 @@ def fund_nav_swings(spark: SparkSession, folder: str) -> DataFrame:
     return fn.fund_nav_swings(fn.fund_nav_daily(_clean_funds(spark, folder)), SWING_THRESHOLD)
 
 
+def nav_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
+    return fn.nav_roll_forward(_clean_funds(spark, folder))
+
+
+def fund_performance_multiples(spark: SparkSession, folder: str) -> DataFrame:
+    return fn.fund_performance_multiples(fn.nav_roll_forward(_clean_funds(spark, folder)))
+
+
 def fund_flow_totals(spark: SparkSession, folder: str) -> DataFrame:
     return fn.fund_flow_totals(_clean_funds(spark, folder))
 
