@@ -113,6 +113,12 @@ def clean_fund_ledger_strict(raw: DataFrame) -> DataFrame:
     return clean_fund_ledger(raw)
 
 
+def clean_company_ledger_strict(raw: DataFrame) -> DataFrame:
+    """``clean_company_ledger`` that raises when any index, date or amount cannot be read."""
+    require_readable(raw, COMPANY_PARSED)
+    return clean_company_ledger(raw)
+
+
 def parse_failures(raw: DataFrame, sheet: str, columns: tuple[str, ...]) -> DataFrame:
     """Every raw value that cleaning cannot read: one row per input row and failing column."""
     failures = F.filter(
@@ -249,6 +255,7 @@ __all__ = [
     "clean_company_ledger",
     "clean_fund_ledger",
     "clean_fund_ledger_strict",
+    "clean_company_ledger_strict",
     "ledger_non_integer_index",
     "ledger_parse_failures",
     "nullify_tokens",

@@ -19,6 +19,8 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 # Sub-folder of the shared root that holds navforge tables.
 TABLES_FOLDER = "navforge_tables"
@@ -63,16 +65,21 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.read(name)
+        return self.read(name, df.schema)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read table ``name``; with ``schema``, an empty partitioned table reads as empty rows."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        """Whether table ``name`` was written (an empty partitioned table counts)."""
+        try:
+            self.spark.read.parquet(self.path(name))
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return False
+        return True
 
     def checkpoint(self, df: DataFrame, name: str) -> DataFrame:
         """Cut lineage by writing ``df`` as a table and reading it back."""

@@ -241,3 +241,20 @@ def test_accepted_values_is_exact_and_lets_null_pass(spark):
 def test_date_format_fails_day_first_text_and_null(spark):
     df = spark.createDataFrame([("2021-07-01",), ("01/07/2021",), (None,)], "v string")
     assert sorted(C.date_formating(df, "v").collect(), key=str) == sorted([("01/07/2021",), (None,)], key=str)
+
+
+def test_the_build_appends_each_run_to_the_check_history(spark, tmp_path):
+    from navforge.operators.checks import check_failure_rate
+    from navforge.plans.nav_build import CHECK_HISTORY, nav_build
+    from navforge.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    raw_f = funds(spark, [("Commitment", D1, "10"), ("Valuation", D2, "100")])
+    raw_c = companies(spark, [("C1", "A", D2, "50")])
+    first = nav_build(spark, raw_f, raw_c, store).collect()
+    second = nav_build(spark, raw_f, raw_c, store).collect()
+    assert sorted(first) == sorted(second) and len(first) == 33
+    history = store.read(CHECK_HISTORY)
+    assert history.select("run_id").distinct().count() == 2
+    rates = check_failure_rate(history).collect()
+    assert len(rates) == 10 and all(r.checks in (7, 8, 6) for r in rates)
