@@ -10,6 +10,7 @@ DataFrames.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import date
 
@@ -35,8 +36,14 @@ REPORT_RUN_DATE = date(2027, 1, 9)
 
 
 def store_for(spark: SparkSession, folder: str) -> TableStore:
-    """Table store for jobs over ``folder``: a namespace named after the folder."""
-    return TableStore.for_session(spark, os.path.basename(os.path.normpath(folder)))
+    """Table store for jobs over ``folder``: a namespace named after the folder.
+
+    The name carries a short hash of the full path, so two input folders with
+    the same base name never share tables, ingestion logs or stream checkpoints.
+    """
+    path = os.path.normpath(os.path.abspath(folder)) if "://" not in folder else folder.rstrip("/")
+    digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:8]
+    return TableStore.for_session(spark, f"{os.path.basename(path)}-{digest}")
 
 
 def _clean_funds(spark: SparkSession, folder: str) -> DataFrame:
