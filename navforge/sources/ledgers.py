@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 # Business columns of the fund sheet, in declared order.
@@ -68,8 +69,14 @@ def spread(df: DataFrame) -> DataFrame:
     the work. Large inputs already split into at least as many partitions as
     there are slots and are returned unchanged, without a shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkNotImplementedError):
+        # Sessions without a local SparkContext (Spark Connect) expose neither;
+        # their scans are planned by the server as usual.
+        return df
+    if splits < slots:
         return df.repartition(slots)
     return df
 

@@ -19,7 +19,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkNotImplementedError
 from pyspark.sql.types import StructType
 
 # Sub-folder of the shared root that holds navforge tables.
@@ -34,7 +34,10 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except (AttributeError, PySparkNotImplementedError):
+            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
