@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navforge.operators.skew import salted_join
+
 # Largest lookup, in rows, that is broadcast to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -27,6 +29,8 @@ def join_lookup(
     row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join ``large`` to ``lookup``, broadcasting the lookup only when it has at most ``row_limit`` rows."""
-    small_enough = lookup.limit(row_limit + 1).count() <= row_limit
-    side = F.broadcast(lookup) if small_enough else lookup
-    return large.join(side, on, how)
+    if lookup.limit(row_limit + 1).count() <= row_limit:
+        return large.join(F.broadcast(lookup), on, how)
+    if isinstance(on, (str, list)) and how in ("inner", "left", "left_anti"):
+        return salted_join(large, lookup, [on] if isinstance(on, str) else list(on), how)
+    return large.join(lookup, on, how)

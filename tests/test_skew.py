@@ -54,3 +54,14 @@ def test_company_nav_is_unchanged_when_every_fund_is_salted(spark, data_dir, mon
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
     folder = os.path.join(data_dir, "sf0.001")
     assert diff(getattr(jobs, name)(spark, folder), folder, sql) is None
+
+
+def test_lookup_join_above_the_broadcast_limit_salts_and_keeps_rows(spark, tables, monkeypatch):
+    from navforge.sources.lookup import join_lookup
+
+    large, small = tables
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 0)
+    joined = join_lookup(large, small, ["k", "d"], "left", row_limit=1)
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(
+        map(tuple, large.join(small, ["k", "d"], "left").collect()), key=str
+    )
