@@ -17,9 +17,11 @@ of ``amount * factor`` over a holding's rows equals ``holding * factor``
 exactly, so every join sees one row per holding instead of one per raw row, and
 the aggregate's map-side step absorbs duplicate rows of a hot fund before the
 shuffle. Per-(fund, date) totals are aggregates joined back (one row per key on
-the small side), never windows, and the joins salt any fund (or fund and date)
-with more rows than one task should take (``operators.skew``), so a fund that
-holds a large share of all company rows never lands in one task.
+the small side), never windows. The per-fund side of each join is broadcast
+when its row count is under a checked limit, so the company rows are not
+shuffled for the join at all; above the limit the joins salt any fund (or fund
+and date) with more rows than one task should take (``operators.skew``), so a
+fund that holds a large share of all company rows never lands in one task.
 Ratios are rounded to 6 places before they are multiplied, as published.
 """
 
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from navforge.functions.keys import surrogate_key
 from navforge.functions.parsing import RATIO, WHOLE, ratio, ratio_sql
 from navforge.operators.cleaning import CLEAN_COMPANY_LEDGER_SQL, CLEAN_FUND_LEDGER_SQL
-from navforge.operators.skew import hot_keys, salted_join
+from navforge.sources.lookup import join_lookup
 from navforge.operators.fund_nav import AMOUNT, COMMITMENT, DAILY_CTE, DATE, FUND, NAV_CTE, TYPE, VALUATION
 
 
@@ -114,13 +116,13 @@ def company_nav_by_commitment(clean_companies: DataFrame, ownership: DataFrame)
     with several sizes contributes one share per ownership row. The result is
     NULL only when every share is NULL.
     """
-    shares = salted_join(holding_totals(clean_companies), ownership.select(FUND, "ownership"), [FUND], "left")
+    shares = join_lookup(holding_totals(clean_companies), ownership.select(FUND, "ownership"), [FUND], "left")
     return _company_nav_table(
         shares.withColumn("share", F.col("company_valuation_in_fund") * F.col("ownership"))
     )
 
 
-def holding_nav_ratio(holdings: DataFrame, nav: DataFrame, hot: list[tuple] | None = None) -> DataFrame:
+def holding_nav_ratio(holdings: DataFrame, nav: DataFrame) -> DataFrame:
     """Fund NAV over holding value for holdings whose fund has an event-grain NAV row that day.
 
     One row per holding and matching NAV row, so a fund with several events on
@@ -129,7 +131,7 @@ def holding_nav_ratio(holdings: DataFrame, nav: DataFrame, hot: list[tuple] | No
     fund_nav = nav.select(
         F.col("fund_name").alias(FUND), F.col("date").alias(DATE), F.col("nav").alias("fund_nav")
     )
-    return salted_join(holdings, fund_nav, [FUND, DATE], "inner", hot).select(
+    return join_lookup(holdings, fund_nav, [FUND, DATE], "inner").select(
         "company_name",
         FUND,
         F.col(DATE).alias("company_valuation_date"),
@@ -155,9 +157,8 @@ def company_nav_ratio_sum(clean_companies: DataFrame, nav: DataFrame) -> DataFra
     turns the many-to-many pairing of the original method into a many-to-one join.
     """
     holdings = holding_totals(clean_companies)
-    hot = hot_keys(holdings, [FUND, DATE])
-    sums = ratio_sums(holding_nav_ratio(holdings, nav, hot))
-    shares = salted_join(holdings, sums, [FUND, DATE], "inner", hot).withColumn(
+    sums = ratio_sums(holding_nav_ratio(holdings, nav))
+    shares = join_lookup(holdings, sums, [FUND, DATE], "inner").withColumn(
         "share", F.col("company_valuation_in_fund") * F.col("ratio_sum")
     )
     return _company_nav_table(shares, "company_valuation_date")
@@ -180,7 +181,7 @@ def company_nav_pro_rata(clean_companies: DataFrame, daily: DataFrame) -> DataFr
         .join(fund_days, [FUND, DATE], "inner")
     )
     value = F.col("company_valuation_in_fund")
-    shares = salted_join(holdings, totals, [FUND, DATE], "inner").withColumn(
+    shares = join_lookup(holdings, totals, [FUND, DATE], "inner").withColumn(
         "share", ratio(value * F.col("nav"), F.col("fund_total"))
     )
     return _company_nav_table(shares)
@@ -206,8 +207,8 @@ def orphan_valuations(clean_companies: DataFrame, nav: DataFrame) -> DataFrame:
     """
     nav_days = nav.select(F.col("fund_name").alias(FUND), F.col("date").alias(DATE)).distinct()
     nav_funds = nav_days.select(FUND).distinct().withColumn("_has_fund", F.lit(True))
-    unmatched = salted_join(company_rows(clean_companies), nav_days, [FUND, DATE], "left_anti")
-    return salted_join(unmatched, nav_funds, [FUND], "left").select(
+    unmatched = join_lookup(company_rows(clean_companies), nav_days, [FUND, DATE], "left_anti")
+    return join_lookup(unmatched, nav_funds, [FUND], "left").select(
         FUND,
         "company_id",
         "company_name",
@@ -255,7 +256,7 @@ def sector_exposure(clean_companies: DataFrame, ownership: DataFrame) -> DataFra
         .groupBy("sector", "company_name", FUND, DATE)
         .agg(F.sum(AMOUNT).alias("value"))
     )
-    shares = salted_join(holdings, ownership.select(FUND, "ownership"), [FUND], "left").withColumn(
+    shares = join_lookup(holdings, ownership.select(FUND, "ownership"), [FUND], "left").withColumn(
         "share", F.col("value") * F.col("ownership")
     )
     per_company = shares.groupBy("sector", DATE, "company_name").agg(F.sum("share").alias("nav"))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from navforge.operators.skew import salted_join
 
-# Largest lookup, in rows, that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest lookup, in rows, that is broadcast to every executor. Lookups here are
+# narrow (a key of one or two columns and a few values, under 100 bytes a row),
+# so this bounds a broadcast to a few tens of megabytes.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def join_lookup(
@@ -26,9 +28,10 @@ def join_lookup(
     lookup: DataFrame,
     on: str | list[str] | Column,
     how: str = "left",
-    row_limit: int = BROADCAST_ROW_LIMIT,
+    row_limit: int | None = None,
 ) -> DataFrame:
     """Join ``large`` to ``lookup``, broadcasting the lookup only when it has at most ``row_limit`` rows."""
+    row_limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
     if lookup.limit(row_limit + 1).count() <= row_limit:
         return large.join(F.broadcast(lookup), on, how)
     if isinstance(on, (str, list)) and how in ("inner", "left", "left_anti"):

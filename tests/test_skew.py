@@ -51,6 +51,9 @@ def test_hot_keys_are_bounded_and_largest_first(spark, tables):
     ],
 )
 def test_company_nav_is_unchanged_when_every_fund_is_salted(spark, data_dir, monkeypatch, name, sql):
+    from navforge.sources import lookup
+
+    monkeypatch.setattr(lookup, "BROADCAST_ROW_LIMIT", 1)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
     folder = os.path.join(data_dir, "sf0.001")
     assert diff(getattr(jobs, name)(spark, folder), folder, sql) is None
