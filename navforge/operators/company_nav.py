@@ -17,11 +17,16 @@ of ``amount * factor`` over a holding's rows equals ``holding * factor``
 exactly, so every join sees one row per holding instead of one per raw row, and
 the aggregate's map-side step absorbs duplicate rows of a hot fund before the
 shuffle. Per-(fund, date) totals are aggregates joined back (one row per key on
-the small side), never windows. The per-fund side of each join is broadcast
-when its row count is under a checked limit, so the company rows are not
-shuffled for the join at all; above the limit the joins salt any fund (or fund
-and date) with more rows than one task should take (``operators.skew``), so a
-fund that holds a large share of all company rows never lands in one task.
+the small side), never windows.
+
+Ownership, a cheap aggregate of the fund ledger, is joined as a checked lookup:
+broadcast when its row count is under the limit, so the company rows are not
+shuffled for that join at all, and above it the join salts any fund with more
+rows than one task should take (``operators.skew``). The (fund, date) sides -
+NAV rows, ratio sums, fund totals - are derived from the same holdings, so
+counting them first would compute them twice; those joins leave the choice to
+adaptive execution, which broadcasts a side whose measured shuffle output is
+small and splits a partition that a hot fund makes much larger than the rest.
 Ratios are rounded to 6 places before they are multiplied, as published.
 """
 
@@ -131,7 +136,7 @@ def holding_nav_ratio(holdings: DataFrame, nav: DataFrame) -> DataFrame:
     fund_nav = nav.select(
         F.col("fund_name").alias(FUND), F.col("date").alias(DATE), F.col("nav").alias("fund_nav")
     )
-    return join_lookup(holdings, fund_nav, [FUND, DATE], "inner").select(
+    return holdings.join(fund_nav, [FUND, DATE], "inner").select(
         "company_name",
         FUND,
         F.col(DATE).alias("company_valuation_date"),
@@ -158,7 +163,7 @@ def company_nav_ratio_sum(clean_companies: DataFrame, nav: DataFrame) -> DataFra
     """
     holdings = holding_totals(clean_companies)
     sums = ratio_sums(holding_nav_ratio(holdings, nav))
-    shares = join_lookup(holdings, sums, [FUND, DATE], "inner").withColumn(
+    shares = holdings.join(sums, [FUND, DATE], "inner").withColumn(
         "share", F.col("company_valuation_in_fund") * F.col("ratio_sum")
     )
     return _company_nav_table(shares, "company_valuation_date")
@@ -181,7 +186,7 @@ def company_nav_pro_rata(clean_companies: DataFrame, daily: DataFrame) -> DataFr
         .join(fund_days, [FUND, DATE], "inner")
     )
     value = F.col("company_valuation_in_fund")
-    shares = join_lookup(holdings, totals, [FUND, DATE], "inner").withColumn(
+    shares = holdings.join(totals, [FUND, DATE], "inner").withColumn(
         "share", ratio(value * F.col("nav"), F.col("fund_total"))
     )
     return _company_nav_table(shares)
@@ -207,8 +212,8 @@ def orphan_valuations(clean_companies: DataFrame, nav: DataFrame) -> DataFrame:
     """
     nav_days = nav.select(F.col("fund_name").alias(FUND), F.col("date").alias(DATE)).distinct()
     nav_funds = nav_days.select(FUND).distinct().withColumn("_has_fund", F.lit(True))
-    unmatched = join_lookup(company_rows(clean_companies), nav_days, [FUND, DATE], "left_anti")
-    return join_lookup(unmatched, nav_funds, [FUND], "left").select(
+    unmatched = company_rows(clean_companies).join(nav_days, [FUND, DATE], "left_anti")
+    return unmatched.join(nav_funds, FUND, "left").select(
         FUND,
         "company_id",
         "company_name",
