@@ -4,8 +4,10 @@ Every job takes ``(spark, folder)``, where ``folder`` holds the raw tables as
 Parquet (see ``navforge.sources.ledgers``), and returns a DataFrame. Jobs whose
 purpose is to publish a table (clean ledgers, NAV tables, dimensions, check
 failures) write it under the session's shared table root, in a namespace named
-after the folder, and return the table as read back. Other jobs return lazy
-DataFrames.
+after the folder, and return the table as read back. Jobs that write several
+tables (the NAV build, the check suites, the published tables with docs) keep
+them in their own sub-folder, so jobs running side by side never replace each
+other's inputs. Other jobs return lazy DataFrames.
 """
 
 from __future__ import annotations
@@ -321,14 +323,14 @@ def check_date_format(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Run the 15 source checks, store their failing rows, and return one row per check."""
-    store = store_for(spark, folder)
+    store = store_for(spark, folder).child("source_checks")
     counts = build.run_source_checks(spark, store, L.fund_ledger(spark, folder), L.company_ledger(spark, folder))
     return store.write(counts, "check_results/source")
 
 
 def result_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three NAV results, run the 18 result checks on them, and return one row per check."""
-    store = store_for(spark, folder)
+    store = store_for(spark, folder).child("result_checks")
     results = build.build_results(store, _clean_funds(spark, folder), _clean_companies(spark, folder))
     return store.write(build.run_result_checks(spark, store, results), "check_results/result")
 
@@ -446,9 +448,8 @@ def bridge_company_fund(spark: SparkSession, folder: str) -> DataFrame:
 
 def nav_build(spark: SparkSession, folder: str) -> DataFrame:
     """Check, clean, value and check again; return one row per declared check."""
-    return build.nav_build(
-        spark, L.fund_ledger(spark, folder), L.company_ledger(spark, folder), store_for(spark, folder)
-    )
+    store = store_for(spark, folder).child("nav_build")
+    return build.nav_build(spark, L.fund_ledger(spark, folder), L.company_ledger(spark, folder), store)
 
 
 def nav_report_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -468,7 +469,7 @@ def publish_table_docs(spark: SparkSession, folder: str) -> DataFrame:
     """
     from navforge.sources.publish import NAV_TABLE_DOCS, column_docs, publish, write_table_docs
 
-    store = store_for(spark, folder)
+    store = store_for(spark, folder).child("published")
     funds = _clean_funds(spark, folder)
     companies = _clean_companies(spark, folder)
     docs = {d.name: d for d in NAV_TABLE_DOCS}

@@ -59,6 +59,10 @@ class TableStore:
         """Tables under ``<spark.checkpoint.dir>/navforge_tables/<namespace>``."""
         return cls(spark, os.path.join(shared_root(spark), TABLES_FOLDER, namespace))
 
+    def child(self, name: str) -> "TableStore":
+        """A store for one job's own tables, inside this one."""
+        return TableStore(self.spark, os.path.join(self.root, name))
+
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
