@@ -258,3 +258,15 @@ def test_the_build_appends_each_run_to_the_check_history(spark, tmp_path):
     assert history.select("run_id").distinct().count() == 2
     rates = check_failure_rate(history).collect()
     assert len(rates) == 10 and all(r.checks in (7, 8, 6) for r in rates)
+
+
+def test_a_strict_build_stops_before_writing(spark, tmp_path):
+    from navforge.plans.nav_build import nav_build
+    from navforge.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    raw_f = funds(spark, [("Valuation", "31/02/2021", "100")])
+    raw_c = companies(spark, [("C1", "A", D1, "50")])
+    with pytest.raises(ValueError, match="transaction_date"):
+        nav_build(spark, raw_f, raw_c, store, strict=True)
+    assert not store.exists("clean_fund_ledger")

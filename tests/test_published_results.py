@@ -5,6 +5,7 @@ published figure: three funds with their sizes, valuations, commitments, one
 call, two distributions and one lower duplicate valuation; thirteen holdings
 valued quarterly (amounts in millions). The two 2020-06-30 holdings of the
 third fund have no fund NAV on that date, which the ratio method drops.
+The funds, companies and amounts are fictional, made up for these tables.
 """
 
 from __future__ import annotations
@@ -60,6 +61,8 @@ HOLDINGS = {
     (IRONBROOK, "Other Assets"): (4, 5, None, None, None, 4),
 }
 
+COMPANIES = {company for _, company in HOLDINGS}
+
 # Published fund NAV by fund and date.
 FUND_NAV = {
     IRONBROOK: {"2020-12-31": 50000000, "2021-06-30": 70000000, "2021-12-31": 71000000},
@@ -147,7 +150,7 @@ def ledgers(spark):
                 company_rows.append((fund, company, day, millions * 1_000_000))
     raw_companies = spark.createDataFrame(
         [
-            (f, f"CO-{hash(c) % 1000}", c, "Valuation", str(i + 1), day_first(d), thousands(a), "Sector", "NA", "NA", 2)
+            (f, f"CO-{sorted(COMPANIES).index(c)}", c, "Valuation", str(i + 1), day_first(d), thousands(a), "Sector", "NA", "NA", 2)
             for i, (f, c, d, a) in enumerate(company_rows)
         ],
         "fund_name string, company_id string, company_name string, transaction_type string, "
