@@ -271,12 +271,17 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Raw ledger rows where a required column is NULL, one row per row and column."""
     keep = ("transaction_index", "extract_id")
     parts = [
-        C.row_failures(L.fund_ledger(spark, folder), C.SOURCE_CHECKS[:6], keep),
-        C.row_failures(L.company_ledger(spark, folder), C.SOURCE_CHECKS[7:14], keep),
+        C.row_failures(raw, _declared(model, C.NOT_NULL), keep)
+        for model, raw in (("fund_data", L.fund_ledger(spark, folder)), ("company_data", L.company_ledger(spark, folder)))
     ]
     return parts[0].unionByName(parts[1]).select("model", "column_name", *keep)
 
 
+def _declared(model: str, check_name: str) -> tuple[C.Check, ...]:
+    """The declared source checks of one kind for one model."""
+    return tuple(c for c in C.SOURCE_CHECKS if c.model == model and c.check_name == check_name)
+
+
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Surrogate keys occurring more than once in each NAV result."""
     out = None
@@ -288,7 +293,8 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Raw transaction types outside each sheet's declared list, with counts."""
-    fund_check, company_check = C.SOURCE_CHECKS[6], C.SOURCE_CHECKS[14]
+    (fund_check,) = _declared("fund_data", C.ACCEPTED_VALUES)
+    (company_check,) = _declared("company_data", C.ACCEPTED_VALUES)
     parts = [
         C.accepted_values(L.fund_ledger(spark, folder), "transaction_type", fund_check.values).withColumn(
             "model", F.lit(fund_check.model)
