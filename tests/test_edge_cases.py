@@ -270,3 +270,18 @@ def test_a_strict_build_stops_before_writing(spark, tmp_path):
     with pytest.raises(ValueError, match="transaction_date"):
         nav_build(spark, raw_f, raw_c, store, strict=True)
     assert not store.exists("clean_fund_ledger")
+
+
+def test_run_checks_counts_every_declared_check_of_the_raw_ledgers(spark):
+    raw_f = funds(spark, [("Valuation", D1, None), ("CALL", None, "5"), ("Call", D2, "1")])
+    raw_c = companies(spark, [(None, "A", D1, "50")])
+    counts = {
+        (r.model, r.check_name, r.column_name): r.failures
+        for r in C.run_checks(spark, {"fund_data": raw_f, "company_data": raw_c}, C.SOURCE_CHECKS).collect()
+    }
+    assert len(counts) == 15
+    assert counts[("fund_data", "not_null", "transaction_amount")] == 1
+    assert counts[("fund_data", "not_null", "transaction_date")] == 1
+    assert counts[("fund_data", "accepted_values", "transaction_type")] == 1
+    assert counts[("company_data", "not_null", "company_id")] == 1
+    assert sum(counts.values()) == 4
