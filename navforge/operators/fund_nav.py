@@ -414,6 +414,50 @@ def fund_performance_multiples(roll_forward: DataFrame) -> DataFrame:
     )
 
 
+def unfunded_commitment(clean_funds: DataFrame, roll_forward: DataFrame) -> DataFrame:
+    """The investor's remaining obligation per fund at each quarter end of its NAV history.
+
+    ``committed`` is the sum of non-NULL commitment amounts dated on or before the
+    quarter end (commitments are not collapsed, as in the ownership share);
+    ``called`` is the calls to date as the roll-forward counts them;
+    ``unfunded`` = committed - called; ``called_share`` = called / committed as a
+    double, NULL when nothing is committed. Commitments dated before a fund's
+    first quarter count from the start: commitment and quarter rows are unioned
+    and a running sum per fund picks them up, a window bounded by the calendar.
+    """
+    commitments = (
+        clean_funds.where((F.col(TYPE) == COMMITMENT) & F.col(DATE).isNotNull() & F.col(AMOUNT).isNotNull())
+        .groupBy(F.col(FUND).alias("fund_name"), quarter_end(quarter_number(F.col(DATE))).alias("quarter_end"))
+        .agg(F.sum(AMOUNT).alias("committed_in_quarter"))
+        .select("fund_name", "quarter_end", "committed_in_quarter", F.lit(None).cast(WHOLE).alias("calls"))
+    )
+    grid = roll_forward.select(
+        "fund_name", "quarter_end", F.lit(None).cast(WHOLE).alias("committed_in_quarter"), "calls"
+    )
+    # Within a quarter the commitment row sorts before the quarter's own row.
+    to_date = Window.partitionBy("fund_name").orderBy("quarter_end", "_grid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    zero = F.lit(0).cast(WHOLE)
+    running = (
+        grid.withColumn("_grid", F.lit(True))
+        .unionByName(commitments.withColumn("_grid", F.lit(False)))
+        .withColumn("committed", F.coalesce(F.sum("committed_in_quarter").over(to_date), zero).cast(WHOLE))
+        .withColumn("called", F.coalesce(F.sum("calls").over(to_date), zero).cast(WHOLE))
+        .where(F.col("_grid"))
+    )
+    return running.select(
+        "fund_name",
+        "quarter_end",
+        "committed",
+        "called",
+        (F.col("committed") - F.col("called")).cast(WHOLE).alias("unfunded"),
+        F.when(F.col("committed") != 0, F.col("called").cast("double") / F.col("committed").cast("double")).alias(
+            "called_share"
+        ),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables registered as views under their
 # names; tests compare the jobs with it.
 
@@ -608,3 +652,22 @@ SELECT *,
        CASE WHEN paid_in <> 0 THEN CAST(nav AS DOUBLE) / CAST(paid_in AS DOUBLE) END AS rvpi,
        CASE WHEN paid_in <> 0 THEN CAST(distributed + nav AS DOUBLE) / CAST(paid_in AS DOUBLE) END AS tvpi
 FROM running"""
+
+UNFUNDED_COMMITMENT_SQL = f"""WITH {ROLL_FORWARD_CTE},
+committed AS (
+  SELECT r.fund_name, r.quarter_end, CAST(coalesce(sum(c.transaction_amount), 0) AS DECIMAL(38,0)) AS committed
+  FROM roll_forward r LEFT JOIN clean c
+    ON c.fund_name = r.fund_name AND c.transaction_type = 'COMMITMENT' AND c.transaction_date IS NOT NULL
+   AND c.transaction_amount IS NOT NULL
+   AND last_day(make_date(year(c.transaction_date), quarter(c.transaction_date) * 3, 1)) <= r.quarter_end
+  GROUP BY r.fund_name, r.quarter_end
+),
+called AS (
+  SELECT fund_name, quarter_end,
+         CAST(sum(calls) OVER (PARTITION BY fund_name ORDER BY quarter_end
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,0)) AS called
+  FROM roll_forward
+)
+SELECT k.fund_name, k.quarter_end, k.committed, c.called, CAST(k.committed - c.called AS DECIMAL(38,0)) AS unfunded,
+       CASE WHEN k.committed <> 0 THEN CAST(c.called AS DOUBLE) / CAST(k.committed AS DOUBLE) END AS called_share
+FROM committed k JOIN called c USING (fund_name, quarter_end)"""

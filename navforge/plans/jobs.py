@@ -155,6 +155,11 @@ def fund_performance_multiples(spark: SparkSession, folder: str) -> DataFrame:
     return fn.fund_performance_multiples(fn.nav_roll_forward(_clean_funds(spark, folder)))
 
 
+def unfunded_commitment(spark: SparkSession, folder: str) -> DataFrame:
+    funds = _clean_funds(spark, folder)
+    return fn.unfunded_commitment(funds, fn.nav_roll_forward(funds))
+
+
 def fund_flow_totals(spark: SparkSession, folder: str) -> DataFrame:
     return fn.fund_flow_totals(_clean_funds(spark, folder))
 
