@@ -20,6 +20,9 @@ LAZY_JOBS = (
     "valuation_segments",
     "fund_nav_quarterly",
     "fund_nav_swings",
+    "nav_roll_forward",
+    "fund_performance_multiples",
+    "unfunded_commitment",
     "holding_nav_ratio",
     "company_nav_pro_rata",
     "compare_nav_methods",
