@@ -23,9 +23,9 @@ Ownership, a cheap aggregate of the fund ledger, is joined as a checked lookup:
 broadcast when its row count is under the limit, so the company rows are not
 shuffled for that join at all, and above it the join salts any fund with more
 rows than one task should take (``operators.skew``). The (fund, date) sides -
-NAV rows, ratio sums, fund totals - are derived from the same holdings, so
-counting them first would compute them twice; those joins leave the choice to
-adaptive execution, which broadcasts a side whose measured shuffle output is
+NAV rows from the windowed fund NAV plan, ratio sums and fund totals from the
+holdings themselves - are costly to compute, so counting them first would
+compute them twice; those joins leave the choice to adaptive execution, which broadcasts a side whose measured shuffle output is
 small and splits a partition that a hot fund makes much larger than the rest.
 Ratios are rounded to 6 places before they are multiplied, as published.
 """
@@ -38,8 +38,8 @@ from pyspark.sql import functions as F
 from navforge.functions.keys import surrogate_key
 from navforge.functions.parsing import RATIO, WHOLE, ratio, ratio_sql
 from navforge.operators.cleaning import CLEAN_COMPANY_LEDGER_SQL, CLEAN_FUND_LEDGER_SQL
-from navforge.sources.lookup import join_lookup
 from navforge.operators.fund_nav import AMOUNT, COMMITMENT, DAILY_CTE, DATE, FUND, NAV_CTE, TYPE, VALUATION
+from navforge.sources.lookup import join_lookup
 
 
 def first_valuation_date(clean_funds: DataFrame) -> DataFrame:
