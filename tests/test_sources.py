@@ -100,3 +100,20 @@ def test_published_tables_carry_their_column_descriptions(spark, scratch):
     assert listed["nav"].description == doc.columns["nav"]
     assert listed["nav"].owner == doc.owner and listed["nav"].team == doc.team
     assert spark.table("fund_nav").count() == 1
+
+
+def test_a_typed_seed_loads_and_a_bad_value_stops_it(spark, scratch):
+    from navforge.sources.extracts import load_seed
+
+    good = write_file(scratch, "seed.csv", "test_column\n1\n2\n3\n4\n5\n")
+    assert [r.test_column for r in load_seed(spark, good, "test_column int").orderBy("test_column").collect()] == [1, 2, 3, 4, 5]
+    bad = write_file(scratch, "bad.csv", "test_column\n1\nx\n")
+    with pytest.raises(Exception):
+        load_seed(spark, bad, "test_column int").collect()
+
+
+def test_the_launcher_runs_a_job(spark, data_dir, capsys):
+    from navforge.__main__ import main
+
+    main(["fund_nav_as_of", os.path.join(data_dir, "sf0.001"), "--show", "1"])
+    assert "fund_nav_as_of:" in capsys.readouterr().out
