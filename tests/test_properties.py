@@ -93,3 +93,19 @@ def test_pro_rata_shares_add_up_to_fund_nav(spark, nav, holdings):
     shares = company_nav_pro_rata(clean_company_ledger(companies), fund_nav_daily(clean_fund_ledger(funds))).collect()
     total = sum(r.company_nav for r in shares)
     assert abs(total - Decimal(nav)) <= Decimal("0.000001") * len(holdings)
+
+
+@settings(max_examples=40, deadline=None)
+@given(rows=events)
+def test_the_stream_state_gives_the_batch_day_grain_nav(rows):
+    from navforge.streaming.fund_nav_stream import day_navs
+
+    expected = brute_force_daily(rows)
+    for fund in {f for f, *_ in rows}:
+        collapsed = {}
+        for f, t, d, a in rows:
+            if f == fund:
+                key = (START + timedelta(days=d), t.upper())
+                collapsed[key] = max(collapsed.get(key, a), a)
+        got = {(fund, day): nav for day, nav in day_navs(collapsed).items()}
+        assert got == {k: v for k, v in expected.items() if k[0] == fund}
