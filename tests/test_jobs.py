@@ -22,3 +22,34 @@ def test_published_tables_list_every_column_with_its_description_and_labels(spar
     assert len(rows) == 12
     assert all(r.description and r.table_description and r.owner and r.team for r in rows)
     assert spark.table("company_nav_new").count() > 0
+
+
+def test_each_checks_failing_rows_are_stored_under_its_name(spark, tmp_path):
+    from navforge.plans.nav_build import run_source_checks
+    from navforge.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    # Made-up ledger rows: one missing amount, one type outside the list.
+    funds = spark.createDataFrame(
+        [("F", "10", "Call", "1", "01/01/2021", None, None, None, None, 1),
+         ("F", "10", "CALL", "2", "01/01/2021", "5", None, None, None, 1)],
+        "fund_name string, fund_size string, transaction_type string, transaction_index string, "
+        "transaction_date string, transaction_amount string, sector string, country string, region string, "
+        "extract_id bigint",
+    )
+    companies = spark.createDataFrame(
+        [("F", "C1", "A", "Valuation", "1", "01/01/2021", "5", None, None, None, 2)],
+        "fund_name string, company_id string, company_name string, transaction_type string, "
+        "transaction_index string, transaction_date string, transaction_amount string, sector string, "
+        "country string, region string, extract_id bigint",
+    )
+    counts = {(r.model, r.check_name, r.column_name): r.failures for r in run_source_checks(spark, store, funds, companies).collect()}
+    assert counts[("fund_data", "not_null", "transaction_amount")] == 1
+    assert counts[("fund_data", "accepted_values", "transaction_type")] == 1
+    assert sum(counts.values()) == 2
+    rows_folder = os.path.join(str(tmp_path), "check_failures", "source", "rows")
+    values_folder = os.path.join(str(tmp_path), "check_failures", "source", "values")
+    assert os.listdir(rows_folder) and "check_id=not_null__fund_data__transaction_amount" in os.listdir(rows_folder)
+    assert "check_id=accepted_values__fund_data__transaction_type" in os.listdir(values_folder)
+    stored = spark.read.parquet(os.path.join(rows_folder, "check_id=not_null__fund_data__transaction_amount")).collect()
+    assert [(r.row_0, r.row_1) for r in stored] == [("1", "1")]
