@@ -67,8 +67,8 @@ def texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = to
 
 
-def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES, fold: np.ndarray = LOWER) -> Words:
-    """The words of one step of texts()."""
+def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES, fold: np.ndarray = LOWER, stem: int = 0) -> Words:
+    """The words of one step of texts(); with stem, only their first bytes count for the hash."""
     n = len(data)
     inside = ~separators[data]
     begins = inside.copy()
@@ -80,7 +80,8 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES
     starts, ends = np.flatnonzero(begins), np.flatnonzero(last) + 1
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((fold[data].astype(np.uint64) + np.uint64(1)) * powers(BASE, n), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * powers(pow(BASE, -1, 2**64), n + 1)[starts]
+    until = np.minimum(starts + stem, ends) if stem else ends
+    hashes = (sums[until] - sums[starts]) * powers(pow(BASE, -1, 2**64), n + 1)[starts]
     return Words(mix(hashes), np.searchsorted(starts, offsets), starts, ends)
 
 
