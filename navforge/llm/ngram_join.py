@@ -2,9 +2,10 @@
 
 1. Every set is cut into parts by n-gram hash, so many that two sets with the wanted similarity
    must agree in several whole parts. The most frequent parts (by a table of fixed size that
-   counts them over all documents) can then be left out, and similar sets still share one of
-   the rest. Documents that share a part, directly or over others, form a candidate group; most
-   documents share none and are done.
+   counts them over all documents) can then be left out, and similar sets still share
+   ``AGREE`` of the rest. Documents that do, directly or over others, form a candidate group;
+   most documents don't and are done. A part that more than ``FEW`` documents have counts as
+   enough by itself, so that its documents need no comparison with each other.
 2. The sets of a candidate group are stored in a prefix tree in one common order. A document
    walks the tree once: sets with a common beginning share that part of the overlap, and a
    branch is left as soon as the n-grams missed so far rule out the similarity for whatever
@@ -33,6 +34,8 @@ from navforge.llm.words import mix, shingles, texts, words
 CELLS = 1 << 20
 #: Sets that one task holds in a tree, and members of a split group that all its blocks get.
 BLOCK, COMMON = 256, 16
+#: Parts that similar sets of some size must share, and documents with a part that are paired.
+AGREE, FEW = 3, 16
 #: Parts that one task compares.
 PARTS_PER_TASK = 1 << 20
 
@@ -105,7 +108,7 @@ def _parts(grams: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
     own = int(np.searchsorted(limits, len(grams)))
     for c in (own, own + 1):
         differ = 2 * int(limits[c]) * (100 - percent) // (100 + percent)
-        shared = 1 + differ // 2
+        shared = (AGREE if differ >= 10 else 1) + differ // 2
         count = differ + shared
         part = (grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
         first = np.flatnonzero(np.diff(part, prepend=np.uint64(count)))
@@ -142,7 +145,10 @@ def _frequencies(docs: DataFrame, size: int, percent: int) -> np.ndarray:
 
 
 def _candidates(docs: DataFrame, names: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges (a, b) between documents that share a part, as a star around the smallest id."""
+    """Edges (a, b) whose connected components hold all similar pairs.
+
+    The lowest bit of a posted key is set if sharing this one part is enough.
+    """
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size, percent))
     members = names.agg(F.sum("n")).first()[0] or 0
     tasks = 1 + members * 5 * (100 - percent) // (100 + percent) // PARTS_PER_TASK
@@ -152,11 +158,19 @@ def _candidates(docs: DataFrame, names: DataFrame, size: int, percent: int) -> D
             found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for member, grams in zip(batch.column(0).to_numpy(), _grams(batch.column(1), size), strict=True):
                 for parts, shared in _parts(grams, percent):
+                    agree = AGREE if len(parts) - shared >= 10 else 1
                     often = frequency.value[(parts >> np.uint64(8)) & np.uint64(CELLS - 1)].astype(np.uint64)
-                    found.append(np.sort(often << np.uint64(56) | parts >> np.uint64(8))[: len(parts) - shared + 1])
-                    owners.append(np.full(len(found[-1]), member))
-            a, b, keys, least = _stars(np.concatenate(found), np.concatenate(owners))
-            task = (mix(keys) >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)
+                    keys = np.sort(often << np.uint64(56) | parts >> np.uint64(8))[: len(parts) - shared + agree]
+                    found.append(keys << np.uint64(1) | np.uint64(agree == 1))
+                    owners.append(np.full(len(keys), member))
+            keys, ids, first, sizes, _ = _by_key(np.concatenate(found), np.concatenate(owners))
+            many = np.repeat(sizes > FEW, sizes)
+            least = np.repeat(ids[first], sizes)
+            a, b = np.unique(np.stack([ids, least])[:, many & (ids != least)], axis=1)
+            head = np.zeros(len(keys), bool)
+            head[first] = True
+            keys, ids = (keys | many.astype(np.uint64))[head | ~many], ids[head | ~many]
+            task = (mix(keys >> np.uint64(1)) >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)
             order = np.argsort(task, kind="stable")
             bounds = np.searchsorted(task[order], np.arange(tasks + 1, dtype=np.uint64))
             spans = [order[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -164,7 +178,7 @@ def _candidates(docs: DataFrame, names: DataFrame, size: int, percent: int) -> D
                 "task": pa.array([*range(tasks), int(a[0]) % tasks if len(a) else 0], pa.int64()),
                 "linked": [False] * tasks + [True],
                 "keys": pa.array([*(keys[x].tobytes() for x in spans), a.tobytes()], pa.binary()),
-                "ids": pa.array([*(least[x].tobytes() for x in spans), b.tobytes()], pa.binary()),
+                "ids": pa.array([*(ids[x].tobytes() for x in spans), b.tobytes()], pa.binary()),
             })
 
     def meet(table: pa.Table) -> pa.Table:
@@ -172,22 +186,30 @@ def _candidates(docs: DataFrame, names: DataFrame, size: int, percent: int) -> D
         for linked, keys, ids in zip(*(table.column(c).to_pylist() for c in ("linked", "keys", "ids")), strict=True):
             rows[linked][0].append(keys)
             rows[linked][1].append(ids)
-        a, b, _, _ = _stars(*(np.frombuffer(b"".join(x), kind) for x, kind in zip(rows[False], (np.uint64, np.int64), strict=True)))
-        near = [np.frombuffer(b"".join(x), np.int64) for x in rows[True]]
-        return pa.table({"a": np.concatenate([a, near[0]]), "b": np.concatenate([b, near[1]])})
+        keys, ids, first, sizes, enough = _by_key(*(np.frombuffer(b"".join(x), kind) for x, kind in zip(rows[False], (np.uint64, np.int64), strict=True)))
+        enough = np.repeat(enough | (sizes > FEW), sizes)
+        star = np.stack([ids, np.repeat(ids[first], sizes)])[:, enough]
+        linked = np.concatenate([star, np.stack([np.frombuffer(b"".join(x), np.int64) for x in rows[True]])], axis=1)
+        keys, ids = keys[~enough] >> np.uint64(1), ids[~enough]
+        near = [np.stack([ids[i:], ids[:-i]])[:, keys[i:] == keys[:-i]] for i in range(1, min(FEW, len(ids)))]
+        near, shared = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *near], axis=1), axis=1, return_counts=True)
+        linked = np.unique(linked, axis=1)
+        both = np.concatenate([linked, near], axis=1)
+        shared = np.concatenate([np.full(linked.shape[1], AGREE), shared])
+        return pa.table({"a": both[0], "b": both[1], "shared": shared.astype(np.int64)})
 
     posted = docs.mapInArrow(post, "task long, linked boolean, keys binary, ids binary")
-    return materialise(posted.groupBy("task").applyInArrow(meet, "a long, b long").distinct(), "candidates")
+    met = posted.groupBy("task").applyInArrow(meet, "a long, b long, shared long").where("a <> b")
+    return materialise(met.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= AGREE).select("a", "b"), "candidates")
 
 
-def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs (id, smallest id with the same key), then the keys, each with that id."""
-    order = np.lexsort((ids, keys))
+def _by_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """keys and ids in order; the first place and size of each key's group, and its lowest bits joined."""
+    order = np.lexsort((ids, keys >> np.uint64(1)))
     keys, ids = keys[order], ids[order]
-    first = np.flatnonzero(np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]]))
-    least = np.repeat(ids[first], np.diff(np.append(first, len(keys))))
-    pairs = np.unique(np.stack([ids, least])[:, ids != least], axis=1)
-    return pairs[0], pairs[1], keys[first], ids[first]
+    first = np.flatnonzero(np.diff(keys >> np.uint64(1), prepend=~keys[:1] >> np.uint64(1)))
+    enough = np.maximum.reduceat(keys & np.uint64(1), first) == 1 if len(keys) else np.zeros(0, bool)
+    return keys, ids, first, np.diff(np.append(first, len(keys))), enough
 
 
 def _links(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
