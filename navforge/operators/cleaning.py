@@ -20,7 +20,6 @@ from navforge.functions.parsing import day_first_date_sql as _date_sql
 from navforge.functions.parsing import whole_number_sql as _num_sql
 from navforge.functions.text import WHITE_SPACE, matches_token, strip_white_space, strip_white_space_sql
 from navforge.sources.ledgers import COMPANY_COLUMNS, COMPANY_SHEET, FUND_COLUMNS, FUND_SHEET
-from navforge.sources.lookup import join_lookup
 
 # Columns that cleaning parses, per sheet.
 FUND_PARSED = ("fund_size", "transaction_index", "transaction_date", "transaction_amount")
@@ -196,14 +195,12 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
 def standardize_country(company_raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Map country spellings and codes to one standard country and region.
 
-    The alias list is a fixed lookup; it is broadcast after a size check, so the
+    The alias list is a fixed lookup; it is broadcast, so the
     hot countries of the ledger never meet in one shuffle partition. Rows whose
     country matches no alias (NULL, blank, ``NA``) keep their values.
     """
     keyed = company_raw.withColumn("_country_key", country_match_key("country"))
-    joined = join_lookup(
-        keyed, alias_lookup(aliases), keyed["_country_key"] == F.col("_alias_key"), "left"
-    )
+    joined = keyed.join(F.broadcast(alias_lookup(aliases)), keyed["_country_key"] == F.col("_alias_key"), "left")
     matched = F.col("_alias_key").isNotNull()
     return joined.select(
         "transaction_index",
@@ -222,9 +219,7 @@ def region_mismatches(company_raw: DataFrame, aliases: DataFrame) -> DataFrame:
     A NULL or blank region counts as a disagreement.
     """
     keyed = company_raw.withColumn("_country_key", country_match_key("country"))
-    joined = join_lookup(
-        keyed, alias_lookup(aliases), keyed["_country_key"] == F.col("_alias_key"), "inner"
-    )
+    joined = keyed.join(F.broadcast(alias_lookup(aliases)), keyed["_country_key"] == F.col("_alias_key"), "inner")
     region_key = country_match_key("region")
     differs = region_key.isNull() | (region_key != F.upper(strip_white_space("_std_region")))
     return joined.where(differs).select(

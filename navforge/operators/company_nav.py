@@ -19,14 +19,8 @@ the aggregate's map-side step absorbs duplicate rows of a hot fund before the
 shuffle. Per-(fund, date) totals are aggregates joined back (one row per key on
 the small side), never windows.
 
-Ownership, a cheap aggregate of the fund ledger, is joined as a checked lookup:
-broadcast when its row count is under the limit, so the company rows are not
-shuffled for that join at all, and above it the join salts any fund with more
-rows than one task should take (``operators.skew``). The (fund, date) sides -
-NAV rows from the windowed fund NAV plan, ratio sums and fund totals from the
-holdings themselves - are costly to compute, so counting them first would
-compute them twice; those joins leave the choice to adaptive execution, which broadcasts a side whose measured shuffle output is
-small and splits a partition that a hot fund makes much larger than the rest.
+Joins of holdings to per-fund or per-(fund, date) facts also meet on a bucket
+(``operators.skew``), so the holdings of a fund of any size are spread over tasks.
 Ratios are rounded to 6 places before they are multiplied, as published.
 """
 
@@ -39,7 +33,7 @@ from navforge.functions.keys import surrogate_key
 from navforge.functions.parsing import RATIO, WHOLE, ratio, ratio_sql
 from navforge.operators.cleaning import CLEAN_COMPANY_LEDGER_SQL, CLEAN_FUND_LEDGER_SQL
 from navforge.operators.fund_nav import AMOUNT, COMMITMENT, DAILY_CTE, DATE, FUND, NAV_CTE, TYPE, VALUATION
-from navforge.sources.lookup import join_lookup
+from navforge.operators.skew import split_join
 
 
 def first_valuation_date(clean_funds: DataFrame) -> DataFrame:
@@ -121,7 +115,7 @@ def company_nav_by_commitment(clean_companies: DataFrame, ownership: DataFrame)
     with several sizes contributes one share per ownership row. The result is
     NULL only when every share is NULL.
     """
-    shares = join_lookup(holding_totals(clean_companies), ownership.select(FUND, "ownership"), [FUND], "left")
+    shares = split_join(holding_totals(clean_companies), ownership.select(FUND, "ownership"), [FUND], "left")
     return _company_nav_table(
         shares.withColumn("share", F.col("company_valuation_in_fund") * F.col("ownership"))
     )
@@ -136,7 +130,7 @@ def holding_nav_ratio(holdings: DataFrame, nav: DataFrame) -> DataFrame:
     fund_nav = nav.select(
         F.col("fund_name").alias(FUND), F.col("date").alias(DATE), F.col("nav").alias("fund_nav")
     )
-    return holdings.join(fund_nav, [FUND, DATE], "inner").select(
+    return split_join(holdings, fund_nav, [FUND, DATE]).select(
         "company_name",
         FUND,
         F.col(DATE).alias("company_valuation_date"),
@@ -163,7 +157,7 @@ def company_nav_ratio_sum(clean_companies: DataFrame, nav: DataFrame) -> DataFra
     """
     holdings = holding_totals(clean_companies)
     sums = ratio_sums(holding_nav_ratio(holdings, nav))
-    shares = holdings.join(sums, [FUND, DATE], "inner").withColumn(
+    shares = split_join(holdings, sums, [FUND, DATE]).withColumn(
         "share", F.col("company_valuation_in_fund") * F.col("ratio_sum")
     )
     return _company_nav_table(shares, "company_valuation_date")
@@ -186,7 +180,7 @@ def company_nav_pro_rata(clean_companies: DataFrame, daily: DataFrame) -> DataFr
         .join(fund_days, [FUND, DATE], "inner")
     )
     value = F.col("company_valuation_in_fund")
-    shares = holdings.join(totals, [FUND, DATE], "inner").withColumn(
+    shares = split_join(holdings, totals, [FUND, DATE]).withColumn(
         "share", ratio(value * F.col("nav"), F.col("fund_total"))
     )
     return _company_nav_table(shares)
@@ -212,8 +206,8 @@ def orphan_valuations(clean_companies: DataFrame, nav: DataFrame) -> DataFrame:
     """
     nav_days = nav.select(F.col("fund_name").alias(FUND), F.col("date").alias(DATE)).distinct()
     nav_funds = nav_days.select(FUND).distinct().withColumn("_has_fund", F.lit(True))
-    unmatched = company_rows(clean_companies).join(nav_days, [FUND, DATE], "left_anti")
-    return unmatched.join(nav_funds, FUND, "left").select(
+    unmatched = split_join(company_rows(clean_companies), nav_days, [FUND, DATE], "left_anti")
+    return split_join(unmatched, nav_funds, [FUND], "left").select(
         FUND,
         "company_id",
         "company_name",
@@ -261,7 +255,7 @@ def sector_exposure(clean_companies: DataFrame, ownership: DataFrame) -> DataFra
         .groupBy("sector", "company_name", FUND, DATE)
         .agg(F.sum(AMOUNT).alias("value"))
     )
-    shares = join_lookup(holdings, ownership.select(FUND, "ownership"), [FUND], "left").withColumn(
+    shares = split_join(holdings, ownership.select(FUND, "ownership"), [FUND], "left").withColumn(
         "share", F.col("value") * F.col("ownership")
     )
     per_company = shares.groupBy("sector", DATE, "company_name").agg(F.sum("share").alias("nav"))
@@ -291,7 +285,7 @@ def top_companies_by_nav(company_nav: DataFrame, k: int = 10) -> DataFrame:
     bucket's top k.
     """
     rows = company_nav.where(F.col("company_nav").isNotNull()).withColumn(
-        "_bucket", F.abs(F.xxhash64("company_name")) % TOP_K_BUCKETS
+        "_bucket", F.pmod(F.xxhash64("company_name"), F.lit(TOP_K_BUCKETS))
     )
     order = [F.col("company_nav").desc(), F.col("company_name").asc()]
     local = rows.withColumn(

@@ -29,7 +29,7 @@ from navforge.operators.cleaning import (
     clean_fund_columns,
 )
 from navforge.sources.ledgers import COMPANY_COLUMNS, FUND_COLUMNS
-from navforge.sources.lookup import join_lookup
+from navforge.operators.skew import split_join
 
 _EPOCH = datetime(1970, 1, 1)
 
@@ -43,7 +43,7 @@ def micros_since_epoch(ts: Column | str) -> Column:
 def with_load_time(raw: DataFrame, extracts: DataFrame) -> DataFrame:
     """Attach each row's ``extracted_at``; rows of unknown exports are dropped."""
     manifest = extracts.select("extract_id", "extracted_at")
-    return join_lookup(raw, manifest, "extract_id", "inner")
+    return split_join(raw, manifest, ["extract_id"])
 
 
 def _preference(business: tuple[str, ...], cleaned_amount: Column) -> Column:

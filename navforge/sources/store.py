@@ -38,7 +38,7 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except (AttributeError, PySparkNotImplementedError):
             root = None
-    if not root:
+    if not root and spark.conf.get("spark.master", "").startswith("local"):
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
@@ -80,11 +80,11 @@ class TableStore:
         return reader.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        """Whether table ``name`` was written (an empty partitioned table counts)."""
+        """Whether table ``name`` was written; a folder that a failed write left without files doesn't count."""
         try:
             self.spark.read.parquet(self.path(name))
         except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return False
         return True
 

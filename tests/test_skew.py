@@ -1,4 +1,4 @@
-"""Salting hot keys changes how joins divide the work, never their result."""
+"""Splitting keys changes how joins divide the work, never their result."""
 
 from __future__ import annotations
 
@@ -26,18 +26,10 @@ def tables(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize("keys", [["k"], ["k", "d"]])
-def test_salted_join_equals_plain_join(spark, tables, how, keys):
+def test_split_join_equals_plain_join(spark, tables, how, keys):
     large, small = tables
-    hot = skew.hot_keys(large, keys, min_rows=0)
-    assert hot
-    salted = sorted(map(tuple, skew.salted_join(large, small, keys, how, hot).collect()), key=str)
-    plain = sorted(map(tuple, large.join(small, keys, how).collect()), key=str)
-    assert salted == plain
-
-
-def test_hot_keys_are_bounded_and_largest_first(spark, tables):
-    large, _ = tables
-    assert skew.hot_keys(large, ["k"], min_rows=0, max_keys=1) == [("a",)]
+    split = sorted(map(tuple, skew.split_join(large, small, keys, how).collect()), key=str)
+    assert split == sorted(map(tuple, large.join(small, keys, how).collect()), key=str)
 
 
 @pytest.mark.parametrize(
@@ -50,21 +42,13 @@ def test_hot_keys_are_bounded_and_largest_first(spark, tables):
         ("sector_exposure", company_nav.SECTOR_EXPOSURE_SQL),
     ],
 )
-def test_company_nav_is_unchanged_when_every_fund_is_salted(spark, data_dir, monkeypatch, name, sql):
-    from navforge.sources import lookup
-
-    monkeypatch.setattr(lookup, "BROADCAST_ROW_LIMIT", 1)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+def test_company_nav_joins_split_every_fund(spark, data_dir, name, sql):
     folder = os.path.join(data_dir, "sf0.001")
-    assert diff(getattr(jobs, name)(spark, folder), folder, sql) is None
+    result = getattr(jobs, name)(spark, folder)
+    assert diff(result, folder, sql) is None
 
 
-def test_lookup_join_above_the_broadcast_limit_salts_and_keeps_rows(spark, tables, monkeypatch):
-    from navforge.sources.lookup import join_lookup
-
-    large, small = tables
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 0)
-    joined = join_lookup(large, small, ["k", "d"], "left", row_limit=1)
-    assert sorted(map(tuple, joined.collect()), key=str) == sorted(
-        map(tuple, large.join(small, ["k", "d"], "left").collect()), key=str
-    )
+def test_ratio_method_joins_on_a_bucket(spark):
+    holdings = spark.createDataFrame([("C", "F", 1, "2020-12-31")], "company_name string, fund_name string, v int, d string")
+    plan = skew.split_join(holdings, holdings.select("fund_name", "d"), ["fund_name", "d"])._jdf.queryExecution().toString()
+    assert "_bucket" in plan

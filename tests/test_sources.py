@@ -10,7 +10,7 @@ import pytest
 
 from navforge.operators.cleaning import clean_fund_ledger
 from navforge.operators.fund_nav import fund_nav
-from navforge.sources.extracts import load_country_aliases_seed, load_fund_extract
+from navforge.sources.extracts import load_country_aliases_seed, load_fund_extract, read_export_csv
 from navforge.sources.publish import NAV_TABLE_DOCS, column_docs, publish, write_table_docs
 from navforge.sources.report import report_name, write_report
 from navforge.sources.store import TableStore
@@ -117,3 +117,10 @@ def test_the_launcher_runs_a_job(spark, data_dir, capsys):
 
     main(["fund_nav_as_of", os.path.join(data_dir, "sf0.001"), "--show", "1"])
     assert "fund_nav_as_of:" in capsys.readouterr().out
+
+
+def test_exports_with_different_header_padding_load_together(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("fund_name, fund_size\nA,1\n")
+    (tmp_path / "b.csv").write_text("fund_size,fund_name \n2,B\n")
+    rows = read_export_csv(spark, str(tmp_path)).select("fund_name", "fund_size").collect()
+    assert sorted(map(tuple, rows)) == [("A", "1"), ("B", "2")]
