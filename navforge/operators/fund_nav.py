@@ -45,9 +45,9 @@ INDEX = "transaction_index"
 
 
 def type_order(c: Column | str = TYPE) -> Column:
-    """Position of an event type within a day: CALL 0, DISTRIBUTION 1, VALUATION 2."""
+    """Position of an event type within a day: COMMITMENT -1, CALL 0, DISTRIBUTION 1, VALUATION 2."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col == CALL, 0).when(col == DISTRIBUTION, 1).otherwise(2)
+    return F.when(col == COMMITMENT, -1).when(col == CALL, 0).when(col == DISTRIBUTION, 1).otherwise(2)
 
 
 def nav_events(clean_funds: DataFrame) -> DataFrame:
@@ -343,34 +343,45 @@ def fund_size_conflicts(clean_funds: DataFrame) -> DataFrame:
     )
 
 
+def quarterly_accounts(events: DataFrame) -> DataFrame:
+    """Closing NAV and the quarter's commitments, calls and distributions per fund and quarter.
+
+    ``events`` holds one row per fund, type and date: its amount moves NAV, its ``flow`` counts as
+    cash. Quarters run from a fund's first event to its last; one without events keeps the NAV
+    before it. Everything after the running NAV reuses its partitioning on fund.
+    """
+
+    def total(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(TYPE) == kind, F.col("flow"))), F.lit(0)).cast(WHOLE)
+
+    quarters = running_nav(events).groupBy(FUND, quarter_number(F.col(DATE)).alias("q")).agg(
+        F.max_by("nav", F.struct(DATE, type_order())).alias("nav"),
+        total(COMMITMENT).alias("commitments"),
+        total(CALL).alias("calls"),
+        total(DISTRIBUTION).alias("distributions"),
+    )
+    following = F.lead("q").over(Window.partitionBy(FUND).orderBy("q"))
+    filled = quarters.withColumn("last", F.coalesce(following - 1, F.col("q"))).withColumn("at", F.explode(F.sequence("q", "last")))
+
+    def own(flow: str) -> Column:
+        return F.when(F.col("at") == F.col("q"), F.col(flow)).otherwise(0).cast(WHOLE).alias(flow)
+
+    return filled.select(
+        F.col(FUND).alias("fund_name"), quarter_end(F.col("at")).alias("quarter_end"), own("commitments"), own("calls"), own("distributions"), "nav"
+    )
+
+
 def nav_roll_forward(clean_funds: DataFrame) -> DataFrame:
     """Quarterly NAV bridge per fund: opening NAV + calls + distributions + valuation change = closing NAV.
 
     Closing NAV is the quarter-end NAV of ``fund_nav_quarterly``; opening NAV is
     the previous quarter's closing NAV (0 in a fund's first quarter). Calls and
     distributions are the collapsed events of the quarter, as fund NAV counts
-    them, and the valuation change is what remains. Flows are summed per fund
-    and quarter by an aggregate with a map-side step; the quarter rows per fund
-    are bounded by the calendar.
+    them, and the valuation change is what remains.
     """
-    collapsed = collapse_same_day(clean_funds).drop("source_rows")
-    closing = fund_nav_quarterly(daily_nav(collapsed))
-    flows = (
-        collapsed.where(F.col(TYPE).isin(CALL, DISTRIBUTION))
-        .groupBy(F.col(FUND).alias("fund_name"), quarter_end(quarter_number(F.col(DATE))).alias("quarter_end"))
-        .agg(
-            F.sum(F.when(F.col(TYPE) == CALL, F.col(AMOUNT))).alias("calls"),
-            F.sum(F.when(F.col(TYPE) == DISTRIBUTION, F.col(AMOUNT))).alias("distributions"),
-        )
-    )
+    accounts = quarterly_accounts(collapse_same_day(clean_funds).select("*", F.col(AMOUNT).alias("flow")))
     by_quarter = Window.partitionBy("fund_name").orderBy("quarter_end")
-    zero = F.lit(0).cast(WHOLE)
-    bridge = (
-        closing.join(flows, ["fund_name", "quarter_end"], "left")
-        .withColumn("opening_nav", F.coalesce(F.lag("nav").over(by_quarter), zero).cast(WHOLE))
-        .withColumn("calls", F.coalesce("calls", zero).cast(WHOLE))
-        .withColumn("distributions", F.coalesce("distributions", zero).cast(WHOLE))
-    )
+    bridge = accounts.withColumn("opening_nav", F.coalesce(F.lag("nav").over(by_quarter), F.lit(0)).cast(WHOLE))
     change = F.col("nav") - F.col("opening_nav") - F.col("calls") - F.col("distributions")
     return bridge.select(
         "fund_name",
@@ -383,81 +394,6 @@ def nav_roll_forward(clean_funds: DataFrame) -> DataFrame:
     )
 
 
-def _multiple(numerator: Column, paid_in: Column) -> Column:
-    return F.when(paid_in != 0, numerator.cast("double") / paid_in.cast("double"))
-
-
-def fund_performance_multiples(roll_forward: DataFrame) -> DataFrame:
-    """Investor multiples per fund at each quarter end, from the NAV roll-forward.
-
-    ``paid_in`` is the calls to date, ``distributed`` the distributions to date
-    with their sign turned (distributions are recorded negative), ``nav`` the
-    closing NAV. DPI = distributed / paid-in, RVPI = NAV / paid-in, TVPI = DPI +
-    RVPI, as doubles; NULL while nothing has been paid in.
-    """
-    to_date = Window.partitionBy("fund_name").orderBy("quarter_end").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = roll_forward.select(
-        "fund_name",
-        "quarter_end",
-        F.sum("calls").over(to_date).cast(WHOLE).alias("paid_in"),
-        (-F.sum("distributions").over(to_date)).cast(WHOLE).alias("distributed"),
-        F.col("closing_nav").alias("nav"),
-    )
-    paid_in = F.col("paid_in")
-    return running.select(
-        "*",
-        _multiple(F.col("distributed"), paid_in).alias("dpi"),
-        _multiple(F.col("nav"), paid_in).alias("rvpi"),
-        _multiple(F.col("distributed") + F.col("nav"), paid_in).alias("tvpi"),
-    )
-
-
-def unfunded_commitment(clean_funds: DataFrame, roll_forward: DataFrame) -> DataFrame:
-    """The investor's remaining obligation per fund at each quarter end of its NAV history.
-
-    ``committed`` is the sum of non-NULL commitment amounts dated on or before the
-    quarter end (commitments are not collapsed, as in the ownership share);
-    ``called`` is the calls to date as the roll-forward counts them;
-    ``unfunded`` = committed - called; ``called_share`` = called / committed as a
-    double, NULL when nothing is committed. Commitments dated before a fund's
-    first quarter count from the start: commitment and quarter rows are unioned
-    and a running sum per fund picks them up, a window bounded by the calendar.
-    """
-    commitments = (
-        clean_funds.where((F.col(TYPE) == COMMITMENT) & F.col(DATE).isNotNull() & F.col(AMOUNT).isNotNull())
-        .groupBy(F.col(FUND).alias("fund_name"), quarter_end(quarter_number(F.col(DATE))).alias("quarter_end"))
-        .agg(F.sum(AMOUNT).alias("committed_in_quarter"))
-        .select("fund_name", "quarter_end", "committed_in_quarter", F.lit(None).cast(WHOLE).alias("calls"))
-    )
-    grid = roll_forward.select(
-        "fund_name", "quarter_end", F.lit(None).cast(WHOLE).alias("committed_in_quarter"), "calls"
-    )
-    # Within a quarter the commitment row sorts before the quarter's own row.
-    to_date = Window.partitionBy("fund_name").orderBy("quarter_end", "_grid").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    zero = F.lit(0).cast(WHOLE)
-    running = (
-        grid.withColumn("_grid", F.lit(True))
-        .unionByName(commitments.withColumn("_grid", F.lit(False)))
-        .withColumn("committed", F.coalesce(F.sum("committed_in_quarter").over(to_date), zero).cast(WHOLE))
-        .withColumn("called", F.coalesce(F.sum("calls").over(to_date), zero).cast(WHOLE))
-        .where(F.col("_grid"))
-    )
-    return running.select(
-        "fund_name",
-        "quarter_end",
-        "committed",
-        "called",
-        (F.col("committed") - F.col("called")).cast(WHOLE).alias("unfunded"),
-        F.when(F.col("committed") != 0, F.col("called").cast("double") / F.col("committed").cast("double")).alias(
-            "called_share"
-        ),
-    )
-
-
 # Reference SQL (DuckDB) over the raw tables registered as views under their
 # names; tests compare the jobs with it.
 
@@ -489,7 +425,7 @@ collapsed AS (
 )"""
 
 
-def _nav_chain(collapsed_cte: str) -> str:
+def nav_chain_sql(collapsed_cte: str) -> str:
     return f"""{collapsed_cte},
 segmented AS (
   SELECT *, {TYPE_ORDER_SQL} AS type_order,
@@ -506,7 +442,7 @@ navs AS (
 )"""
 
 
-NAV_CTE = _nav_chain(COLLAPSED_CTE)
+NAV_CTE = nav_chain_sql(COLLAPSED_CTE)
 
 DAILY_CTE = f"""{NAV_CTE},
 daily AS (
@@ -524,7 +460,7 @@ SELECT fund_name, transaction_type, transaction_date, transaction_amount, segmen
 FUND_NAV_SQL = f"""WITH {NAV_CTE}
 SELECT {KEY_SQL} AS surrogate_key, fund_name, transaction_date AS date, nav FROM navs"""
 
-FUND_NAV_LATEST_INDEX_SQL = f"""WITH {_nav_chain(LATEST_INDEX_COLLAPSED_CTE)}
+FUND_NAV_LATEST_INDEX_SQL = f"""WITH {nav_chain_sql(LATEST_INDEX_COLLAPSED_CTE)}
 SELECT {KEY_SQL} AS surrogate_key, fund_name, transaction_date AS date, nav FROM navs"""
 
 FUND_NAV_DAILY_SQL = f"""WITH {DAILY_CTE}
@@ -637,37 +573,3 @@ NAV_ROLL_FORWARD_SQL = f"""WITH {ROLL_FORWARD_CTE}
 SELECT fund_name, quarter_end, opening_nav, calls, distributions,
        CAST(closing_nav - opening_nav - calls - distributions AS DECIMAL(38,0)) AS valuation_change, closing_nav
 FROM roll_forward"""
-
-FUND_PERFORMANCE_MULTIPLES_SQL = f"""WITH {ROLL_FORWARD_CTE},
-running AS (
-  SELECT fund_name, quarter_end,
-         CAST(sum(calls) OVER w AS DECIMAL(38,0)) AS paid_in,
-         CAST(-sum(distributions) OVER w AS DECIMAL(38,0)) AS distributed,
-         closing_nav AS nav
-  FROM roll_forward
-  WINDOW w AS (PARTITION BY fund_name ORDER BY quarter_end ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-)
-SELECT *,
-       CASE WHEN paid_in <> 0 THEN CAST(distributed AS DOUBLE) / CAST(paid_in AS DOUBLE) END AS dpi,
-       CASE WHEN paid_in <> 0 THEN CAST(nav AS DOUBLE) / CAST(paid_in AS DOUBLE) END AS rvpi,
-       CASE WHEN paid_in <> 0 THEN CAST(distributed + nav AS DOUBLE) / CAST(paid_in AS DOUBLE) END AS tvpi
-FROM running"""
-
-UNFUNDED_COMMITMENT_SQL = f"""WITH {ROLL_FORWARD_CTE},
-committed AS (
-  SELECT r.fund_name, r.quarter_end, CAST(coalesce(sum(c.transaction_amount), 0) AS DECIMAL(38,0)) AS committed
-  FROM roll_forward r LEFT JOIN clean c
-    ON c.fund_name = r.fund_name AND c.transaction_type = 'COMMITMENT' AND c.transaction_date IS NOT NULL
-   AND c.transaction_amount IS NOT NULL
-   AND last_day(make_date(year(c.transaction_date), quarter(c.transaction_date) * 3, 1)) <= r.quarter_end
-  GROUP BY r.fund_name, r.quarter_end
-),
-called AS (
-  SELECT fund_name, quarter_end,
-         CAST(sum(calls) OVER (PARTITION BY fund_name ORDER BY quarter_end
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,0)) AS called
-  FROM roll_forward
-)
-SELECT k.fund_name, k.quarter_end, k.committed, c.called, CAST(k.committed - c.called AS DECIMAL(38,0)) AS unfunded,
-       CASE WHEN k.committed <> 0 THEN CAST(c.called AS DOUBLE) / CAST(k.committed AS DOUBLE) END AS called_share
-FROM committed k JOIN called c USING (fund_name, quarter_end)"""

@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import hashlib
 import os
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.operators import checks as C
-from navforge.operators import cleaning, company_nav, dimensional, quality, versions
+from navforge.operators import cleaning, company_nav, dimensional, investor, quality, restatements, versions
 from navforge.operators import fund_nav as fn
 from navforge.plans import nav_build as build
 from navforge.sources import ledgers as L
@@ -35,6 +35,10 @@ TOP_K = 10
 REPORT_START = date(2020, 1, 1)
 REPORT_END = date(2021, 12, 31)
 REPORT_RUN_DATE = date(2027, 1, 9)
+LIFE_CYCLE_AS_OF = date(2025, 12, 31)
+IDLE_DAYS = 365
+DIFF_BEFORE = datetime(2025, 12, 31)
+DIFF_AFTER = datetime(2026, 3, 1)
 
 
 def store_for(spark: SparkSession, folder: str) -> TableStore:
@@ -56,6 +60,10 @@ def _clean_companies(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_company_ledger(L.company_ledger(spark, folder))
 
 
+def _current_funds(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.fund_ledger_upsert(L.fund_ledger(spark, folder), L.ledger_extracts(spark, folder))
+
+
 # Staging and cleaning
 
 
@@ -152,12 +160,22 @@ def nav_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fund_performance_multiples(spark: SparkSession, folder: str) -> DataFrame:
-    return fn.fund_performance_multiples(fn.nav_roll_forward(_clean_funds(spark, folder)))
+    return investor.fund_performance_multiples(investor.investor_accounts(_current_funds(spark, folder)))
 
 
 def unfunded_commitment(spark: SparkSession, folder: str) -> DataFrame:
-    funds = _clean_funds(spark, folder)
-    return fn.unfunded_commitment(funds, fn.nav_roll_forward(funds))
+    return investor.unfunded_commitment(investor.investor_accounts(_current_funds(spark, folder)))
+
+
+def fund_life_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    return investor.fund_life_cycle(_current_funds(spark, folder), LIFE_CYCLE_AS_OF, IDLE_DAYS)
+
+
+def nav_build_diff(spark: SparkSession, folder: str, before_at: datetime = DIFF_BEFORE, after_at: datetime = DIFF_AFTER) -> DataFrame:
+    """Fund and company NAV rows that exports taken between two times changed."""
+    return restatements.nav_build_diff(
+        L.fund_ledger(spark, folder), L.company_ledger(spark, folder), L.ledger_extracts(spark, folder), before_at, after_at
+    )
 
 
 def fund_flow_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,12 +481,17 @@ def nav_build(spark: SparkSession, folder: str) -> DataFrame:
     return build.nav_build(spark, L.fund_ledger(spark, folder), L.company_ledger(spark, folder), store)
 
 
-def nav_report_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract fund NAV for the report window and write it as a dated CSV report when not empty."""
+def nav_report_extract(
+    spark: SparkSession, folder: str, start: date | None = REPORT_START, end: date | None = REPORT_END, run_date: date = REPORT_RUN_DATE
+) -> DataFrame:
+    """Extract fund NAV from ``start`` to ``end`` and write it as a CSV report named by ``run_date`` when not empty.
+
+    Without both bounds the report holds the whole table.
+    """
     nav = fn.fund_nav(_clean_funds(spark, folder))
     store = store_for(spark, folder)
-    kept = store.write(report_extract(nav, REPORT_START, REPORT_END, "date"), "nav_report_rows")
-    write_report(kept, store.path("reports"), REPORT_RUN_DATE)
+    kept = store.write(report_extract(nav, start, end, "date"), "nav_report_rows")
+    write_report(kept, store.path("reports"), run_date)
     return kept
 
 
