@@ -29,8 +29,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     end = F.col("at") + window - 1
     covered = later.select("id", start.alias("start"), end.alias("end")).where("start <= end")
     covered = covered.select("id", F.explode(F.sequence("start", "end")).alias("line")).distinct()
+    # grows with the documents, so it is never broadcast
     removed = materialise(covered.groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("removed")), "removed")
-    found = docs.join(removed, "id", "left").withColumn("lines", F.split("text", "\n"))
+    found = docs.join(removed.hint("merge"), "id", "left").withColumn("lines", F.split("text", "\n"))
     numbered = F.transform("lines", lambda line, i: F.struct(i.alias("i"), line.alias("line")))
     kept = F.transform(F.filter(numbered, lambda x: ~F.array_contains("removed", x.i)), lambda x: x.line)
     return found.select(
