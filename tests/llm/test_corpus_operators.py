@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from navforge.llm import chat, decontaminate, line_dedup, mixing, ngram_join, shuffle_shards, syncmers, token_shards, toxicity, url_filter
+from navforge.llm import chat, components, decontaminate, line_dedup, mixing, ngram_join, shuffle_shards, syncmers, token_shards, toxicity, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, slot string"
@@ -200,3 +200,14 @@ def test_empty_tables_give_empty_results(spark, empty):
     assert decontaminate.find_leaks(empty, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), {"com/": "allow"}).count() == 0
     assert chat.render_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+@pytest.mark.parametrize("edges", [[(i, i + 1) for i in range(200)], [(i % 3, i) for i in range(3, 60)] + [(70, 70)]])
+def test_components_of_long_paths_and_stars(spark, edges):
+    random.Random(5).shuffle(edges)
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long").repartition(5))
+    reached = {a: {a} for edge in edges for a in edge}
+    for a, b in edges:
+        for x in (both := reached[a] | reached[b]):
+            reached[x] = both
+    assert {r.node: r.component for r in found.collect()} == {a: min(x) for a, x in reached.items()}
