@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.operators import checks as C
-from navforge.operators import cleaning, company_nav, dimensional, investor, quality, restatements, versions
+from navforge.operators import cleaning, company_nav, dimensional, fund_links, investor, quality, restatements, versions
 from navforge.operators import fund_nav as fn
 from navforge.plans import nav_build as build
 from navforge.sources import ledgers as L
@@ -404,6 +404,16 @@ def name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.name_variants(L.fund_ledger(spark, folder), L.company_ledger(spark, folder))
 
 
+def link_ledgers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write both ledgers with a common fund key, and return the spellings that it joins."""
+    funds, companies = L.fund_ledger(spark, folder), L.company_ledger(spark, folder)
+    store = store_for(spark, folder).child("linked_ledgers")
+    links = store.write(fund_links.link_ledgers(funds, companies), "fund_links")
+    store.write(fund_links.add_fund_key(funds, links), "fund_ledger")
+    store.write(fund_links.add_fund_key(companies, links), "company_ledger")
+    return links
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.ledger_column_profile(L.fund_ledger(spark, folder), L.company_ledger(spark, folder))
 
