@@ -145,6 +145,27 @@ def test_reparameterised_question_is_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 9), (2, 9)]
 
 
+def test_question_is_found_after_words_moved(spark):
+    item = (
+        "The farm sold a load of 1,200 apples to the shop of Anna Smith in the old town by the river last week, "
+        "and the shop then gave half of them to the school on the hill for free."
+    )
+    texts = {
+        1: item,
+        2: item.replace("1,200", "950").replace("Anna Smith", "Bert"),
+        3: item.replace("old town", "old and quiet town"),  # two words more in the middle
+        4: item.replace("by the river ", ""),
+        5: " ".join(reversed(re.split("(?<=week,) ", item))),  # out of order: only the longer part counts
+        6: "Well. " + item.replace("old town", "very old town") + " " + item,
+    }
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, item)], "item_id long, text string")
+    got = {r.doc_id: r for r in decontaminate.find_leaks(frame, benchmark, share=0.6).collect()}
+    assert set(got) == {1, 2, 3, 4, 6}
+    assert got[2].windows == got[1].windows and got[1]["at"] == got[2]["at"] == 0
+    assert got[6].windows == got[1].windows and got[6]["at"] == len(re.findall(r"\w+", texts[6])) - len(re.findall(r"\w+", item))
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
     urls = {
