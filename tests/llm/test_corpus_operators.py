@@ -122,6 +122,28 @@ def test_repeated_windows_go_but_for_the_first(spark):
     assert got == {1: "a\nb\nc\nd", 2: "x\ny", 3: "q\nq\nq", 4: "a\nb", 5: None, 6: ""}
 
 
+def test_repeated_sentences_and_short_texts_go(spark):
+    passage = "We sell old maps. Ask for our list! Who would not?"
+    texts = {
+        1: f"First of all.\n{passage}\nThat is it.",
+        2: f"Another start. {passage} Its own end.\nLast line.",  # within a line
+        3: f"Its own line.\n{passage}\nAnd more.",
+        4: "One line only",
+        5: "One line only",
+        6: "Two lines.\nOf text",
+        7: "Two lines.\nOf text",
+        8: " ",
+        9: " ",
+    }
+    got = {r.doc_id: (r.text, r.n_lines, r.removed) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got == {i: (t, t.count("\n") + 1, []) for i, t in texts.items()} | {
+        2: ("Another start. Its own end.\nLast line.", 2, []),
+        3: ("Its own line.\nAnd more.", 3, [1]),
+        5: ("", 1, [0]),
+        7: ("", 2, [0, 1]),
+    }
+
+
 def test_snapshots_of_longer_conversations_go(spark):
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "bye")] * 100
     turns = [(c, i, *turn) for c, n in ((1, 1), (2, 2), (3, 400), (4, 400), (5, 399)) for i, turn in enumerate(talk[:n])]
