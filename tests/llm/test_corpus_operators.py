@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from navforge.llm import chat, components, decontaminate, line_dedup, mixing, ngram_join, shuffle_shards, syncmers, token_shards, toxicity, url_filter
 
@@ -216,6 +217,19 @@ def test_fingerprints_follow_the_text(spark):
     assert 0.15 < len(hashes) / 400 < 0.45
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, n) for n in range(1, 20) for _ in range(40)]
+    edited = [t + " more" for t in texts]
+    pairs = list(zip(texts, edited, texts[1:] + texts[:1])) + [("\n \t", "", "word")]
+    rows = spark.createDataFrame(pairs, "a string, b string, c string")
+    got = syncmers.compare_texts(rows, "a", {"b": "b", "c": "c"}).withColumn("print", syncmers.fingerprint(F.col("anchors"))).collect()
+    *got, blank = got
+    assert len({r.print for r in got}) == len(set(texts)) and all(r.print for r in got)
+    assert all(r.near_b > 0 for r in got) and all(r.near_c < 1 for r in got if r.a != r.c)
+    assert (blank.print, blank.near_b, blank.near_c) == ("", 1, 0)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     data = []
