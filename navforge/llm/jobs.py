@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navforge.llm import chat, decontaminate, line_dedup, mixing, ngram_join, shuffle_shards, token_shards, toxicity, url_filter
+from navforge.llm import chat, decontaminate, line_dedup, mixing, ngram_join, packing, shuffle_shards, token_shards, toxicity, url_filter
 
 #: Sites (host and path) that are known to be wanted or not.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -68,3 +68,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark questions found in documents."""
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences."""
+    pieces = packing.pack_documents(table(spark, folder, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
