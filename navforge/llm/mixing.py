@@ -66,7 +66,7 @@ def _targets(sources: DataFrame, weights: tuple[float, ...], share: float, most:
     rate = (F.sum("source_size").over(everything) * share - F.coalesce(F.sum("limit").over(before), F.lit(0))) / F.sum("weight").over(onwards)
     ranked = sources.withColumns({"weight": F.element_at(F.array(*map(F.lit, map(float, weights))), rank + 1), "limit": limit}).withColumn("rate", rate)
     full = F.col("limit") <= F.col("rate") * F.col("weight")
-    level = F.min_by(F.when(~full, F.col("rate")), F.when(~full, F.col("limit") / F.col("weight"))).over(everything)
+    level = F.max(F.when(~full, F.col("rate"))).over(everything)  # the first source below its limit has the largest
     target = F.when(full, F.col("limit").cast("double")).otherwise(level * F.col("weight"))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0)
     return ranked.withColumn("target", target).withColumn("_epochs", epochs).select("_source", "source_size", "target", "_epochs")
