@@ -223,7 +223,8 @@ def repair_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
         ),
         "blocks",
     )
-    ways = blocks.select("conv_id", "block", "roles", "faults", "first", "last").mapInArrow(
+    tasks = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # little data, much work: not by size
+    ways = blocks.select("conv_id", "block", "roles", "faults", "first", "last").repartition(tasks, "conv_id", "block").mapInArrow(
         _ways, "conv_id long, block long, roles string, last boolean, ways array<struct<start: int, end: int, cost: long, audit: string>>"
     )
     chosen = materialise(
