@@ -156,7 +156,11 @@ def company_nav_ratio_sum(clean_companies: DataFrame, nav: DataFrame) -> DataFra
     turns the many-to-many pairing of the original method into a many-to-one join.
     """
     holdings = holding_totals(clean_companies)
-    sums = ratio_sums(holding_nav_ratio(holdings, nav))
+    return company_nav_from_sums(holdings, ratio_sums(holding_nav_ratio(holdings, nav)))
+
+
+def company_nav_from_sums(holdings: DataFrame, sums: DataFrame) -> DataFrame:
+    """Company NAV by the published ratio method from holdings and the ratio sums of funds and dates."""
     shares = split_join(holdings, sums, [FUND, DATE]).withColumn(
         "share", F.col("company_valuation_in_fund") * F.col("ratio_sum")
     )

@@ -23,6 +23,7 @@ from navforge.operators import checks as C
 from navforge.operators import cleaning, company_nav, dimensional, fund_links, investor, quality, restatements, versions
 from navforge.operators import fund_nav as fn
 from navforge.plans import nav_build as build
+from navforge.plans import nav_refresh as refresh
 from navforge.sources import ledgers as L
 from navforge.sources.report import report_extract, write_report
 from navforge.sources.store import TableStore
@@ -527,3 +528,10 @@ def publish_table_docs(spark: SparkSession, folder: str) -> DataFrame:
     publish(spark, store, company_nav.company_nav_ratio_sum(companies, nav), docs["company_nav_new"])
     write_table_docs(spark, store, NAV_TABLE_DOCS)
     return column_docs(spark, store, NAV_TABLE_DOCS)
+
+
+def nav_refresh(spark: SparkSession, folder: str, before_at: datetime = DIFF_BEFORE, after_at: datetime = DIFF_AFTER) -> DataFrame:
+    """Take new exports into the stored NAV tables and return all their rows."""
+    return refresh.nav_refresh(
+        store_for(spark, folder).child("nav_refresh"), L.fund_ledger(spark, folder), L.company_ledger(spark, folder), L.ledger_extracts(spark, folder), before_at, after_at
+    )

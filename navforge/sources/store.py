@@ -7,23 +7,34 @@ is taken from the session's ``spark.checkpoint.dir`` setting, the folder the
 cluster already names for lineage cuts. A job never invents a machine-local
 folder; if the setting is missing, the caller passes a root explicitly.
 
-Writing a table replaces the previous version of that table (``overwrite``).
-Spark's Parquet overwrite is not atomic, so a job never overwrites a table that
-the same plan is still reading: it computes from the inputs, writes, and reads
-the written table back.
+Every write goes to a new folder. A log of table versions then names it, in one
+small file, so readers see the old table until the new one is whole, and a write
+that stops half-way changes nothing. Several tables can switch together. Older
+folders stay until you delete them.
+
+A table can also be kept in parts, by a hash of a key. An update then writes only
+the parts that hold changed keys, and the others keep their files.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import time
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException, PySparkNotImplementedError
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 # Sub-folder of the shared root that holds navforge tables.
 TABLES_FOLDER = "navforge_tables"
+# Log of table versions: a row per part of a table that a write replaced; WHOLE for a table without parts.
+VERSIONS = "table_versions"
+VERSIONS_SCHEMA = "version string, name string, part int, parts int, folder string, schema string"
+WHOLE = -1
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,6 +58,28 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A new version of a table, or of some of its parts: what was written, and all folders with it."""
+
+    name: str
+    version: str
+    parts: int
+    written: dict[int, str | None]
+    folders: dict[int, str | None]
+    schema: StructType
+
+
+def _new_version() -> str:
+    """A name that sorts after those given earlier."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def part_of(key: Column | str, parts: int) -> Column:
+    """The part of a table that holds a key."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
 @dataclass(frozen=True)
 class TableStore:
     """A folder of named Parquet tables."""
@@ -68,24 +101,87 @@ class TableStore:
 
     def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the written table."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name, df.schema)
+        staged = self.stage(df, name, partition_by)
+        self.publish(staged)
+        return self._read(staged.folders, df.schema)
+
+    def stage(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> Staged:
+        """Write a new version of table ``name`` that isn't read before it is published."""
+        version = _new_version()
+        folder = f"{self.path(name)}/{version}"
+        df.write.partitionBy(*partition_by).parquet(folder)
+        return Staged(name, version, 0, {WHOLE: folder}, {WHOLE: folder}, df.schema)
+
+    def stage_parts(self, df: DataFrame, name: str, key: str, parts: int, touched: list[int]) -> Staged:
+        """Write a new version of the ``touched`` parts of a table, all of whose rows ``df`` holds."""
+        version, part = _new_version(), "_part"
+        folder = f"{self.path(name)}/{version}"
+        df.withColumn(part, part_of(key, parts)).hint("rebalance", part).write.partitionBy(part).parquet(folder)
+        filled = self.spark.read.schema(StructType([*df.schema, StructField(part, IntegerType())])).parquet(folder).select(part).distinct().collect()  # parts at most
+        new = dict.fromkeys(touched) | {row[0]: f"{folder}/{part}={row[0]}" for row in filled}
+        kept = self._folders(name)
+        return Staged(name, version, parts, new, (kept[0] if kept else {}) | new, df.schema)
+
+    def publish(self, *staged: Staged) -> None:
+        """Switch to the new versions, all at once."""
+        version = max(s.version for s in staged)
+        rows = [(version, s.name, part, s.parts, folder, s.schema.json()) for s in staged for part, folder in s.written.items()]
+        self.spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(VERSIONS))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read table ``name``; with ``schema``, an empty partitioned table reads as empty rows."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        """Read table ``name``, or the files appended under its path; an empty table needs ``schema`` only in the latter case."""
+        found = self._folders(name)
+        if found is None:
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(self.path(name))
+        return self._read(*found)
+
+    def read_parts(self, name: str, parts: list[int]) -> DataFrame:
+        """The rows of some parts of a table."""
+        folders, schema = self._folders(name)
+        return self._read({p: folders.get(p) for p in parts}, schema)
+
+    def parts(self, name: str) -> int:
+        """How many parts a table has."""
+        return self._log(name).orderBy(F.desc("version")).first().parts
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """The table as it reads once ``staged`` is published."""
+        return self._read(staged.folders, staged.schema)
+
+    def _read(self, folders: dict[int, str | None], schema: StructType) -> DataFrame:
+        paths = [f for f in folders.values() if f]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _log(self, name: str) -> DataFrame:
+        return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.path(VERSIONS)).where(F.col("name") == name)
+
+    def _folders(self, name: str) -> tuple[dict[int, str | None], StructType] | None:
+        """The newest folder of each part of a table, and its schema; None if no version was published."""
+        try:
+            log = self._log(name)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        rows = log.groupBy("part").agg(F.max(F.struct("version", "parts", "folder", "schema")).alias("v")).select("part", "v.*").collect()  # one row per part
+        if not rows:
+            return None
+        newest = max(rows, key=lambda r: r.version)
+        return {r.part: r.folder for r in rows if r.parts == newest.parts}, StructType.fromJson(json.loads(newest.schema))
 
     def exists(self, name: str) -> bool:
-        """Whether table ``name`` was written; a folder that a failed write left without files doesn't count."""
+        """Whether table ``name`` was written; what a failed write left doesn't count."""
+        return self._folders(name) is not None
+
+    def has_files(self, name: str) -> bool:
+        """Whether rows were appended under the path of ``name``."""
         try:
             self.spark.read.parquet(self.path(name))
         except AnalysisException as exc:
             if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return False
+            raise
         return True
 
     def checkpoint(self, df: DataFrame, name: str) -> DataFrame:
