@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.operators import checks as C
-from navforge.operators import cleaning, company_nav, dimensional, fund_links, investor, quality, restatements, versions
+from navforge.operators import cleaning, company_nav, dimensional, fund_links, investor, quality, restatements, returns, versions
 from navforge.operators import fund_nav as fn
+from navforge.plans import dimension_history
 from navforge.plans import nav_build as build
 from navforge.plans import nav_refresh as refresh
 from navforge.sources import ledgers as L
@@ -38,6 +39,7 @@ REPORT_END = date(2021, 12, 31)
 REPORT_RUN_DATE = date(2027, 1, 9)
 LIFE_CYCLE_AS_OF = date(2025, 12, 31)
 IDLE_DAYS = 365
+RETURNS_AS_OF = date(2025, 12, 31)
 DIFF_BEFORE = datetime(2025, 12, 31)
 DIFF_AFTER = datetime(2026, 3, 1)
 
@@ -535,3 +537,17 @@ def nav_refresh(spark: SparkSession, folder: str, before_at: datetime = DIFF_BEF
     return refresh.nav_refresh(
         store_for(spark, folder).child("nav_refresh"), L.fund_ledger(spark, folder), L.company_ledger(spark, folder), L.ledger_extracts(spark, folder), before_at, after_at
     )
+
+
+def dimension_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the history of the fund and company dimensions up to date and return it."""
+    store = store_for(spark, folder).child("dimension_history")
+    return dimension_history.update_history(store, L.fund_ledger(spark, folder), L.company_ledger(spark, folder), L.ledger_extracts(spark, folder))
+
+
+def fund_irr(spark: SparkSession, folder: str, as_of: date = RETURNS_AS_OF) -> DataFrame:
+    return returns.fund_irr(returns.fund_flows(_current_funds(spark, folder), as_of))
+
+
+def vintage_benchmark(spark: SparkSession, folder: str, as_of: date = RETURNS_AS_OF) -> DataFrame:
+    return returns.vintage_benchmark(returns.fund_flows(_current_funds(spark, folder), as_of))

@@ -126,7 +126,8 @@ class TableStore:
         """Switch to the new versions, all at once."""
         version = max(s.version for s in staged)
         rows = [(version, s.name, part, s.parts, folder, s.schema.json()) for s in staged for part, folder in s.written.items()]
-        self.spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(VERSIONS))
+        values = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{VERSIONS_SCHEMA.replace(' ', ':').replace(',:', ',')}>>")
+        self.spark.range(1).coalesce(1).select(F.inline(values)).write.mode("append").parquet(self.path(VERSIONS))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read table ``name``, or the files appended under its path; an empty table needs ``schema`` only in the latter case."""
@@ -136,10 +137,11 @@ class TableStore:
             return reader.parquet(self.path(name))
         return self._read(*found)
 
-    def read_parts(self, name: str, parts: list[int]) -> DataFrame:
-        """The rows of some parts of a table."""
-        folders, schema = self._folders(name)
-        return self._read({p: folders.get(p) for p in parts}, schema)
+    def read_parts(self, name: str, parts: list[int]) -> DataFrame | None:
+        """The rows of some parts of a table; None if there is no such table."""
+        if (found := self._folders(name)) is None:
+            return None
+        return self._read({p: found[0].get(p) for p in parts}, found[1])
 
     def parts(self, name: str) -> int:
         """How many parts a table has."""
@@ -185,5 +187,5 @@ class TableStore:
         return True
 
     def checkpoint(self, df: DataFrame, name: str) -> DataFrame:
-        """Cut lineage by writing ``df`` as a table and reading it back."""
-        return self.write(df, name)
+        """Cut lineage by writing ``df`` to a folder of its own and reading it back."""
+        return self.read_staged(self.stage(df, name))
