@@ -33,7 +33,7 @@ from navforge.functions.keys import surrogate_key
 from navforge.functions.parsing import RATIO, WHOLE, ratio, ratio_sql
 from navforge.operators.cleaning import CLEAN_COMPANY_LEDGER_SQL, CLEAN_FUND_LEDGER_SQL
 from navforge.operators.fund_nav import AMOUNT, COMMITMENT, DAILY_CTE, DATE, FUND, NAV_CTE, TYPE, VALUATION
-from navforge.operators.skew import split_join
+from navforge.operators.skew import busy_keys, share_join, split_join
 
 
 def first_valuation_date(clean_funds: DataFrame) -> DataFrame:
@@ -210,8 +210,10 @@ def orphan_valuations(clean_companies: DataFrame, nav: DataFrame) -> DataFrame:
     """
     nav_days = nav.select(F.col("fund_name").alias(FUND), F.col("date").alias(DATE)).distinct()
     nav_funds = nav_days.select(FUND).distinct().withColumn("_has_fund", F.lit(True))
-    unmatched = split_join(company_rows(clean_companies), nav_days, [FUND, DATE], "left_anti")
-    return split_join(unmatched, nav_funds, [FUND], "left").select(
+    rows = company_rows(clean_companies)
+    busy = busy_keys(rows, [FUND])
+    unmatched = share_join(rows, nav_days, [FUND, DATE], busy, "left_anti")
+    return share_join(unmatched, nav_funds, [FUND], busy, "left").select(
         FUND,
         "company_id",
         "company_name",

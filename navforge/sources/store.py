@@ -109,6 +109,8 @@ class TableStore:
         """Write a new version of table ``name`` that isn't read before it is published."""
         version = _new_version()
         folder = f"{self.path(name)}/{version}"
+        if partition_by:  # files by the size of each partition, not by the number of tasks
+            df = df.hint("rebalance", *partition_by)
         df.write.partitionBy(*partition_by).parquet(folder)
         return Staged(name, version, 0, {WHOLE: folder}, {WHOLE: folder}, df.schema)
 

@@ -32,6 +32,20 @@ def test_split_join_equals_plain_join(spark, tables, how, keys):
     assert split == sorted(map(tuple, large.join(small, keys, how).collect()), key=str)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("keys", [["k"], ["k", "d"]])
+def test_share_join_equals_plain_join(spark, tables, how, keys):
+    large, small = tables
+    joined = sorted(map(tuple, skew.share_join(large, small, keys, skew.busy_keys(large, ["k"]), how).collect()), key=str)
+    assert joined == sorted(map(tuple, large.join(small, keys, how).collect()), key=str)
+
+
+def test_busy_keys_are_split_by_their_share(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 'busy', concat('f', id)) k", "id")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [tuple(r) for r in skew.busy_keys(rows, ["k"]).collect()] == [("busy", -(-3000 // (9000 // tasks)))]
+
+
 @pytest.mark.parametrize(
     "name, sql",
     [
