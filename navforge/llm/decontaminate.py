@@ -6,6 +6,9 @@ each. Equal windows of template words are joined by hash. What fills the placeho
 correspond: one value of the question always became the same value of the document, and two values
 never became one. Words put in or left out move the rest of a question, so windows are added up over
 neighbouring offsets.
+
+A template says little about short questions and those made of numbers. So every question of at least
+``LITERAL`` words is also looked for word for word, by windows of the words themselves.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,8 +106,7 @@ def _windows(table=None):
                 stop = np.minimum(place + WINDOW, ends)
                 keep = (stop - place) - (filled[stop] - filled[place]) >= np.minimum(LITERAL, stop - place)
                 if table is not None:
-                    cell = hashes & np.uint64(TABLE_BITS - 1)
-                    keep &= (table.value[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
+                    keep &= _passes(table.value, hashes)
                 kept = np.flatnonzero(keep)
                 text = np.searchsorted(bounds, kept, "right") - 1
                 within = place[kept][:, None] + np.arange(WINDOW)
@@ -122,6 +125,58 @@ def _windows(table=None):
     return run
 
 
+def _literal_windows(table=None):
+    """Rows (id, at, gram) of runs of LITERAL to WINDOW words, as they are; without a table, of the longest that a text has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for at, data, offsets in texts(batch.column(1)):
+                found = words(data, offsets, ~_PLAIN)
+                lengths, count = np.diff(found.first), len(found.hashes)
+                text = np.repeat(np.arange(len(lengths)), lengths)
+                padded, grams = np.concatenate([found.hashes, np.zeros(WINDOW, np.uint64)]), np.zeros(count, np.uint64)
+                for size in range(1, WINDOW + 1):
+                    grams = mix(grams * np.uint64(BASE) + padded[size - 1 : size - 1 + count])
+                    keep = (np.arange(count) + size <= found.first[1:][text]) & (size >= LITERAL)
+                    keep &= np.minimum(lengths, WINDOW)[text] == size if table is None else _passes(table.value, grams)
+                    kept = np.flatnonzero(keep)
+                    yield pa.RecordBatch.from_pydict({
+                        "id": pa.array(ids[at + text[kept]], pa.int64()), "at": pa.array(kept - found.first[text[kept]], pa.int64()), "gram": grams[kept].view(np.int64)
+                    })
+
+    return run
+
+
+def _passes(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    cell = grams & np.uint64(TABLE_BITS - 1)
+    return (table[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _table(items: DataFrame) -> Broadcast:
+    """A bit for each cell that a window of the questions falls into."""
+    cell = F.col("gram").bitwiseAND(F.lit(TABLE_BITS - 1))
+    bits = items.select(cell.alias("cell")).groupBy(F.expr("cell div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(cell % 64)))").alias("bits"))
+    table = np.zeros(TABLE_BITS // 64, np.int64)
+    for row in bits.toLocalIterator():  # TABLE_BITS / 64 rows at most
+        table[row.word] = row.bits
+    return items.sparkSession.sparkContext.broadcast(table.view(np.uint64))
+
+
+def find_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Rows (doc_id, item_id, windows, at): texts (id, text) that hold a question (item_id, text) word for word.
+
+    Case and what stands between words don't matter. Questions with fewer than LITERAL words match nothing.
+    """
+    items = benchmark.mapInArrow(_literal_windows(), "id long, at long, gram long")
+    items = materialise(items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "gram").distinct(), "copied")
+    sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("of"))
+    found = docs.mapInArrow(_literal_windows(_table(items)), "id long, at long, gram long").join(items, "gram")
+    runs = found.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).agg(F.count_distinct("item_at").alias("windows"))
+    whole = runs.join(sizes, "item_id").where("windows = of")
+    return whole.groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.max("windows").alias("windows"), F.min("start").alias("at"))
+
+
 def _pairs(a: Column, b: Column) -> Column:
     """The values of two slots that correspond; names of different lengths do so as wholes."""
 
@@ -177,19 +232,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Rows (doc_id, item_id, windows, at): documents that hold a question of ``benchmark`` (item_id, text).
 
     ``windows`` of the question's template windows were found in order from word ``at`` of the
-    document on, at least ``share`` of all it has, with corresponding values. A question shorter than
-    a window matches only a text that consists of it. Null texts and ids match nothing.
+    document on, at least ``share`` of all it has, with corresponding values; or, where templates
+    don't show it, all its windows of plain words. A question of fewer than LITERAL words matches
+    only a text that consists of it. Null texts and ids match nothing.
     """
     schema = "id long, at long, word long, gram long, slots array<array<long>>"
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().mapInArrow(_windows(), schema)
+    questions = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
+    items = questions.mapInArrow(_windows(), schema)
     items = materialise(items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("word").alias("item_word"), "gram", F.col("slots").alias("item_slots")), "questions")
-    cell = F.col("gram").bitwiseAND(F.lit(TABLE_BITS - 1))
-    bits = items.select(cell.alias("cell")).groupBy(F.expr("cell div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(cell % 64)))").alias("bits"))
-    table = np.zeros(TABLE_BITS // 64, np.int64)
-    for row in bits.toLocalIterator():  # TABLE_BITS / 64 rows at most
-        table[row.word] = row.bits
-    table = docs.sparkSession.sparkContext.broadcast(table.view(np.uint64))
-    found = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).dropna().mapInArrow(_windows(table), schema)
+    plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
+    found = plain.mapInArrow(_windows(_table(items)), schema)
     pairs = F.flatten(F.zip_with("item_slots", "slots", _pairs))
     met = found.join(items, "gram").select("id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("start"), (F.col("word") - F.col("item_word")).alias("word"), pairs.alias("pairs"))
     runs = met.groupBy("id", "item_id", "start").agg(
@@ -200,4 +252,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     # the order of runs decides between equally good ones
     near = runs.where(fits).groupBy("id", "item_id").agg(F.sort_array(F.collect_list(F.struct("start", "word", "items", F.sort_array("pairs").alias("pairs")))).alias("runs"))
     enough = F.size(F.array_distinct(F.flatten("runs.items"))) >= F.col("of") * share
-    return near.join(sizes, "item_id").where(enough).select("id", "item_id", "of", "runs").mapInArrow(_leaks(share), "doc_id long, item_id long, windows long, at long")
+    leaks = near.join(sizes, "item_id").where(enough).select("id", "item_id", "of", "runs").mapInArrow(_leaks(share), "doc_id long, item_id long, windows long, at long")
+    leaks = materialise(leaks, "leaks")
+    return leaks.union(find_copies(plain, questions).join(leaks, ["doc_id", "item_id"], "left_anti").select(leaks.columns))
