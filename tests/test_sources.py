@@ -124,3 +124,30 @@ def test_exports_with_different_header_padding_load_together(spark, tmp_path):
     (tmp_path / "b.csv").write_text("fund_size,fund_name \n2,B\n")
     rows = read_export_csv(spark, str(tmp_path)).select("fund_name", "fund_size").collect()
     assert sorted(map(tuple, rows)) == [("A", "1"), ("B", "2")]
+
+
+def test_exports_load_from_the_command_line(spark, tmp_path, capsys):
+    from navforge.__main__ import main
+    from navforge.plans.jobs import store_for
+    from navforge.sources.ledgers import FUND_COLUMNS
+
+    folder = tmp_path / "fund data"
+    folder.mkdir()
+    for name, rows in (("a 1.csv", 2), ("b.csv", 1), ("empty.csv", 0)):
+        lines = [", ".join(FUND_COLUMNS), *[",".join(["x"] * 9)] * rows] if rows else []
+        (folder / name).write_text("\n".join(lines))
+    for expected in (3, 2):  # a second load replaces the first
+        main(["load_fund_extract", str(folder)])
+        assert f"load_fund_extract: {expected} rows" in capsys.readouterr().out
+        assert store_for(spark, str(folder)).read("raw_fund_ledger").count() == expected
+        (folder / "b.csv").write_text("")
+
+
+def test_a_write_that_stops_leaves_the_old_table(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write(spark.range(5), "kept")
+    with pytest.raises(Exception):
+        store.write(spark.range(100).selectExpr("id", "if(id = 99, raise_error('stopped'), 1) x"), "kept")
+    assert store.read("kept").count() == 5 and store.read("kept").columns == ["id"]
+    store.stage(spark.range(7), "kept")
+    assert store.read("kept").count() == 5
