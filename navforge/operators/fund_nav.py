@@ -95,8 +95,8 @@ def valuation_segments(collapsed: DataFrame) -> DataFrame:
     return collapsed.withColumn("segment", F.sum(is_valuation).over(running).cast("bigint"))
 
 
-def running_nav(collapsed: DataFrame) -> DataFrame:
-    """Add ``nav`` to collapsed events: a valuation sets it, later flows add to it.
+def running_nav(collapsed: DataFrame, kind: str = WHOLE) -> DataFrame:
+    """Add ``nav``, of type ``kind``, to collapsed events: a valuation sets it, later flows add to it.
 
     Flows before a fund's first valuation add up from zero; signs are taken as
     recorded.
@@ -107,7 +107,7 @@ def running_nav(collapsed: DataFrame) -> DataFrame:
         .orderBy(DATE, type_order())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return segmented.withColumn("nav", F.sum(AMOUNT).over(in_segment).cast(WHOLE))
+    return segmented.withColumn("nav", F.sum(AMOUNT).over(in_segment).cast(kind))
 
 
 def _as_nav_table(events_with_nav: DataFrame) -> DataFrame:
@@ -145,9 +145,9 @@ def fund_nav_daily(clean_funds: DataFrame) -> DataFrame:
     return daily_nav(collapse_same_day(clean_funds).drop("source_rows"))
 
 
-def daily_nav(collapsed: DataFrame) -> DataFrame:
+def daily_nav(collapsed: DataFrame, kind: str = WHOLE) -> DataFrame:
     """Day-grain NAV table from collapsed events: the NAV after each day's last event."""
-    events = running_nav(collapsed)
+    events = running_nav(collapsed, kind)
     daily = events.groupBy(FUND, DATE).agg(F.max_by("nav", type_order()).alias("nav"))
     return _as_nav_table(daily)
 
@@ -425,7 +425,7 @@ collapsed AS (
 )"""
 
 
-def nav_chain_sql(collapsed_cte: str) -> str:
+def nav_chain_sql(collapsed_cte: str, kind: str = "DECIMAL(38,0)") -> str:
     return f"""{collapsed_cte},
 segmented AS (
   SELECT *, {TYPE_ORDER_SQL} AS type_order,
@@ -437,7 +437,7 @@ segmented AS (
 navs AS (
   SELECT *, CAST(sum(transaction_amount) OVER (
            PARTITION BY fund_name, segment ORDER BY transaction_date, type_order
-           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,0)) AS nav
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {kind}) AS nav
   FROM segmented
 )"""
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.operators import checks as C
-from navforge.operators import cleaning, company_nav, dimensional, fund_links, investor, quality, restatements, returns, versions
+from navforge.operators import cleaning, company_nav, currency, dimensional, fund_links, holdings, investor, quality, restatements, returns, versions
 from navforge.operators import fund_nav as fn
 from navforge.plans import dimension_history
 from navforge.plans import nav_build as build
@@ -551,3 +551,17 @@ def fund_irr(spark: SparkSession, folder: str, as_of: date = RETURNS_AS_OF) -> D
 
 def vintage_benchmark(spark: SparkSession, folder: str, as_of: date = RETURNS_AS_OF) -> DataFrame:
     return returns.vintage_benchmark(returns.fund_flows(_current_funds(spark, folder), as_of))
+
+
+def fund_nav_usd(spark: SparkSession, folder: str) -> DataFrame:
+    """Write fund NAV in US dollars, and the ledger rows that no exchange rate fits."""
+    store = store_for(spark, folder)
+    tables = (L.read_table(spark, folder, name) for name in ("transaction_currencies", "exchange_rates"))
+    ledger = store.checkpoint(currency.dollar_ledger(_current_funds(spark, folder), *tables), "dollar_ledger")
+    store.write(currency.unpriced_rows(ledger), "fund_rows_without_rate")
+    return store.write(currency.fund_nav_usd(ledger), "fund_nav_usd")
+
+
+def holding_performance(spark: SparkSession, folder: str, as_of: date = RETURNS_AS_OF) -> DataFrame:
+    companies = versions.company_ledger_upsert(L.company_ledger(spark, folder), L.ledger_extracts(spark, folder))
+    return holdings.holding_performance(L.read_table(spark, folder, "holding_transactions"), companies, as_of)

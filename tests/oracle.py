@@ -16,6 +16,9 @@ TABLES = (
     "ledger_extracts",
     "check_runs",
     "country_aliases",
+    "transaction_currencies",
+    "exchange_rates",
+    "holding_transactions",
 )
 
 
