@@ -1,8 +1,9 @@
 """Token ids in training order, as binary shards of fixed stride.
 
 Every document is cut into sequences of one length. A keyed Feistel permutation gives each
-sequence a place in a global random order that follows from its document's id alone: nothing is
-counted or sorted beforehand, and a task that runs again gives the same places. Ranges of places
+sequence a place in a global random order that follows from where its document stands in the input:
+nothing is sorted beforehand, copies of a document lie as far apart as any others, and a task that
+reads the same files again gives the same places. Ranges of places
 become shards. Sequence i of a shard starts at byte i * stride, so a reader that knows the next slot
 seeks there and reads on.
 """
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from navforge.llm.words import mix
 
 #: Bytes of text behind one shard.
 SHARD_BYTES = 16 << 20
+#: Numbers that each input task has for its rows.
+ROWS_PER_TASK = 1 << 33
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -54,6 +58,11 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
+def _store(path: str) -> tuple[FileSystem, str]:
+    """The file system that a path or URI belongs to, and the path in it."""
+    return FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
+
+
 def write_token_shards(
     docs: DataFrame, tokenizer: str | None = None, length: int = 512, seed: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -64,13 +73,15 @@ def write_token_shards(
     sequences of ``length`` ids of 2 bytes, or 4 if the vocabulary needs them; the last is padded
     with the end id. ``slot`` counts all sequences in training order, without gaps from 0; ``offset``
     is the sequence's first byte in ``path``. Null texts count as empty and give the end id alone.
-    Rows with a null id are left out; rows that share an id follow each other in the order.
+    Rows with a null id are left out; rows that share an id count each. ``docs`` has to come in the same
+    order when it is read again, as tables and checkpoints do.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).where("id is not null")
-    least, most, size = docs.agg(F.min("id"), F.max("id"), F.sum(F.octet_length("text"))).first()
-    least, span = least or 0, (most or 0) - (least or 0) + 1
+    sizes = docs.select(F.spark_partition_id().alias("task"), F.octet_length("text").alias("size"))
+    tasks, size = sizes.agg(F.max("task"), F.sum("size")).first()
+    span = ((tasks or 0) + 1) * ROWS_PER_TASK
     shards = 1 + (size or 0) // SHARD_BYTES
     folder = scratch_folder(docs.sparkSession, "tokens")
 
@@ -78,6 +89,7 @@ def write_token_shards(
         encoding = _encoding(ranks.value)
         end = encoding.n_vocab
         kind = np.uint16 if end < 1 << 16 else np.uint32
+        row = TaskContext.get().partitionId() * ROWS_PER_TASK
         for batch in batches:
             ids, counts, pieces = batch.column(0).to_numpy(), [], []
             for text in batch.column(1):
@@ -87,7 +99,8 @@ def write_token_shards(
             counts = np.array(counts, np.int64)
             each = -(-counts // length)
             piece = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-            place = permute(np.repeat(ids - least, each), span, mix(piece.astype(np.uint64) + np.uint64(seed << 32)))
+            place = permute(np.repeat(row + np.arange(len(ids)), each), span, mix(piece.astype(np.uint64) + np.uint64(seed << 32)))
+            row += len(ids)
             tokens = np.concatenate([*pieces, np.zeros(0, kind)]).view(np.uint8)
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([int(x) * shards // span for x in place], pa.int32()),
@@ -104,9 +117,10 @@ def write_token_shards(
             if not len(batch):
                 continue
             if system is None:
-                system, root = FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+                name = f"shard-{batch.column('shard')[0].as_py():06d}.bin"
+                system, root = _store(folder)
                 system.create_dir(root, recursive=True)
-                path = f"{root}/shard-{batch.column('shard')[0].as_py():06d}.bin"
+                path = f"{root}/{name}"
                 stream = system.open_output_stream(f"{path}.{part}")
             tokens = [x.as_buffer() for x in batch.column("tokens")]
             for x in tokens:
@@ -115,7 +129,7 @@ def write_token_shards(
             offsets = written + np.arange(len(tokens)) * stride
             written += len(tokens) * stride
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("id", "piece", "n_tokens", "shard")), pa.array([path] * len(tokens)), pa.array(offsets), pa.array([zlib.crc32(x) for x in tokens], pa.int64()), pa.array(offsets // stride)],
+                [*(batch.column(c) for c in ("id", "piece", "n_tokens", "shard")), pa.array([f"{folder}/{name}"] * len(tokens)), pa.array(offsets), pa.array([zlib.crc32(x) for x in tokens], pa.int64()), pa.array(offsets // stride)],
                 names=["doc_id", "piece", "n_tokens", "shard", "path", "offset", "crc32", "index"],
             )
         if system is not None:  # a second run of the task writes the same bytes, then takes the name over
@@ -137,7 +151,7 @@ def read_sequences(slots: DataFrame, first: int, count: int, length: int = 512,
     rows = slots.where(F.col("slot").between(first, first + count - 1)).groupBy("shard", "path").agg(F.min("offset").alias("offset"), F.count("*").alias("n"))
     out = [np.zeros((0, length), kind)]
     for row in rows.orderBy("shard").collect():  # one row per shard that is read
-        system, path = FileSystem.from_uri(row.path if "://" in row.path else f"file://{row.path}")
+        system, path = _store(row.path)
         with system.open_input_file(path) as file:
             data = file.read_at(row.n * length * np.dtype(kind).itemsize, row.offset)
         out.append(np.frombuffer(data, kind).reshape(-1, length))
