@@ -166,7 +166,7 @@ def _table(items: DataFrame) -> Broadcast:
 def find_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows (doc_id, item_id, windows, at): texts (id, text) that hold a question (item_id, text) word for word.
 
-    Case and what stands between words don't matter. Questions with fewer than LITERAL words match nothing.
+    A-Z count as a-z, and what stands between words doesn't matter. Questions with fewer than LITERAL words match nothing.
     """
     items = benchmark.mapInArrow(_literal_windows(), "id long, at long, gram long")
     items = materialise(items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "gram").distinct(), "copied")
