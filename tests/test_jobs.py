@@ -47,8 +47,9 @@ def test_each_checks_failing_rows_are_stored_under_its_name(spark, tmp_path):
     assert counts[("fund_data", "not_null", "transaction_amount")] == 1
     assert counts[("fund_data", "accepted_values", "transaction_type")] == 1
     assert sum(counts.values()) == 2
-    rows_folder = os.path.join(str(tmp_path), "check_failures", "source", "rows")
-    values_folder = os.path.join(str(tmp_path), "check_failures", "source", "values")
+    rows_folder, values_folder = (os.path.join(str(tmp_path), "check_failures", "source", kind) for kind in ("rows", "values"))
+    # the one version of each table
+    rows_folder, values_folder = (os.path.join(folder, *os.listdir(folder)) for folder in (rows_folder, values_folder))
     assert os.listdir(rows_folder) and "check_id=not_null__fund_data__transaction_amount" in os.listdir(rows_folder)
     assert "check_id=accepted_values__fund_data__transaction_type" in os.listdir(values_folder)
     stored = spark.read.parquet(os.path.join(rows_folder, "check_id=not_null__fund_data__transaction_amount")).collect()
