@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -243,17 +243,21 @@ def test_date_format_fails_day_first_text_and_null(spark):
     assert sorted(C.date_formating(df, "v").collect(), key=str) == sorted([("01/07/2021",), (None,)], key=str)
 
 
-def test_the_build_appends_each_run_to_the_check_history(spark, tmp_path):
+def test_recorded_builds_make_up_the_check_history(spark, tmp_path):
     from navforge.operators.checks import check_failure_rate
-    from navforge.plans.nav_build import CHECK_HISTORY, nav_build
+    from navforge.plans.nav_build import CHECK_HISTORY, nav_build, record_run
     from navforge.sources.store import TableStore
 
     store = TableStore(spark, str(tmp_path))
     raw_f = funds(spark, [("Commitment", D1, "10"), ("Valuation", D2, "100")])
     raw_c = companies(spark, [("C1", "A", D2, "50")])
-    first = nav_build(spark, raw_f, raw_c, store).collect()
-    second = nav_build(spark, raw_f, raw_c, store).collect()
-    assert sorted(first) == sorted(second) and len(first) == 33
+    builds = []
+    for hour in (1, 2):
+        counts = nav_build(spark, raw_f, raw_c, store)
+        builds.append(sorted(counts.collect()))
+        assert store.has_files(CHECK_HISTORY) == (hour == 2)  # a build alone adds nothing
+        record_run(store, counts, datetime(2021, 1, 1, hour), datetime(2021, 1, 1, hour, 30))
+    assert builds[0] == builds[1] and len(builds[0]) == 33
     history = store.read(CHECK_HISTORY)
     assert history.select("run_id").distinct().count() == 2
     rates = check_failure_rate(history).collect()
