@@ -56,7 +56,8 @@ def _connect(edges: DataFrame) -> DataFrame:
     return materialise(edges.select("a", F.coalesce("b", "a")).mapInArrow(run, "a long, b long"), "edges")
 
 
-def _least(edges: np.ndarray) -> pa.RecordBatch:
+def smallest_reachable(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of edges held in memory, in order, and the smallest node that each can reach."""
     nodes, ends = np.unique(edges, return_inverse=True)
     a, b = ends.reshape(edges.shape)
     up = np.arange(len(nodes))
@@ -65,8 +66,13 @@ def _least(edges: np.ndarray) -> pa.RecordBatch:
         np.minimum.at(up, np.maximum(a, b), np.minimum(a, b))
         while (up != (further := up[up])).any():
             up = further
-    alone = np.bincount(up, minlength=len(up))[up] == 1
-    return pa.RecordBatch.from_pydict({"a": nodes, "b": pa.array(nodes[up], mask=alone)})
+    return nodes, nodes[up]
+
+
+def _least(edges: np.ndarray) -> pa.RecordBatch:
+    nodes, least = smallest_reachable(edges)
+    _, at, size = np.unique(least, return_inverse=True, return_counts=True)
+    return pa.RecordBatch.from_pydict({"a": nodes, "b": pa.array(least, mask=size[at] == 1)})
 
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@
    counts them over all documents) can then be left out, and similar sets still share
    ``AGREE`` of the rest. Documents that do, directly or over others, form a candidate group;
    most documents don't and are done. A part that more than ``FEW`` documents have counts as
-   enough by itself, so that its documents need no comparison with each other.
+   enough by itself, so that its documents need no comparison with each other. Parts of sets of
+   about one size meet in as few tasks as can hold them: such a task sees most of what two
+   documents share, and passes on one link per document in place of all pairs.
 2. The sets of a candidate group are stored in a prefix tree in one common order. A document
    walks the tree once: sets with a common beginning share that part of the overlap, and a
    branch is left as soon as the n-grams missed so far rule out the similarity for whatever
@@ -23,10 +25,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navforge.llm.components import connected_components
+from navforge.llm.components import connected_components, smallest_reachable
 from navforge.llm.scratch import materialise
 from navforge.llm.words import mix, shingles, texts, words
 
@@ -40,6 +43,8 @@ AGREE, FEW = 3, 16
 PARTS_PER_TASK = 1 << 20
 
 _CELL_ROWS = 64
+#: Bits of a posted key below its size class, and classes that the bits above can tell apart.
+_CLASS_AT, _CLASSES = np.uint64(55), 512
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -51,7 +56,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with nothing. An id on several rows follows the largest of their sets; null ids are left out.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    names = materialise(docs.mapInArrow(_names(size), "id long, n long, set_a long, set_b long"), "names")
+    names = materialise(docs.mapInArrow(_names(size, percent), "id long, n long, size_class int, set_a long, set_b long"), "names")
     equal = names.where("n > 0").groupBy("set_a", "set_b", "n").agg(F.min("id").alias("same"))
     names = materialise(names.join(materialise(equal, "equal"), ["set_a", "set_b", "n"], "left"), "classes")
 
@@ -72,8 +77,9 @@ def _grams(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(runs[bounds[i] : bounds[i + 1]])
 
 
-def _names(size: int):
-    """Per document: set size and a 128-bit name of the set."""
+def _names(size: int, percent: int):
+    """Per document: set size, its class and a 128-bit name of the set."""
+    limits = _size_limits(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +88,8 @@ def _names(size: int):
                 for x in _grams(batch.column(1), size)
             ]
             n, a, b = np.array(rows, np.int64).reshape(-1, 3).T
-            yield pa.RecordBatch.from_pydict({"id": batch.column(0), "n": n, "set_a": a, "set_b": b})
+            classes = np.searchsorted(limits, n).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({"id": batch.column(0), "n": n, "size_class": classes, "set_a": a, "set_b": b})
 
     return run
 
@@ -96,8 +103,8 @@ def _size_limits(percent: int) -> np.ndarray:
     return np.array(limits)
 
 
-def _parts(grams: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
-    """Hashes of the set's parts, and how many similar sets must share, by size class.
+def _parts(grams: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Hashes of the set's parts, how many of them similar sets must share, and the size class.
 
     Two similar sets whose larger one has at most n members differ in at most
     2 n (100 - percent) / (100 + percent) of them, and each spoils one part.
@@ -114,7 +121,7 @@ def _parts(grams: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
         first = np.flatnonzero(np.diff(part, prepend=np.uint64(count)))
         sums = np.zeros(count, np.uint64)
         sums[part[first]] = np.add.reduceat(mix(grams), first)
-        yield mix(sums + (np.arange(count, dtype=np.uint64) + np.uint64(c << 40)) * np.uint64(0x9E3779B97F4A7C15)), shared
+        yield mix(sums + (np.arange(count, dtype=np.uint64) + np.uint64(c << 40)) * np.uint64(0x9E3779B97F4A7C15)), shared, c
 
 
 def _frequencies(docs: DataFrame, size: int, percent: int) -> np.ndarray:
@@ -124,7 +131,7 @@ def _frequencies(docs: DataFrame, size: int, percent: int) -> np.ndarray:
         cells = np.zeros(CELLS, np.int32)
         for batch in batches:
             for grams in _grams(batch.column(0), size):
-                for parts, _ in _parts(grams, percent):
+                for parts, _, _ in _parts(grams, percent):
                     np.add.at(cells, (parts >> np.uint64(8)) & np.uint64(CELLS - 1), 1)
         rows = cells.reshape(_CELL_ROWS, -1)
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(_CELL_ROWS), pa.int32()), "cells": [x.tobytes() for x in rows]})
@@ -147,21 +154,21 @@ def _frequencies(docs: DataFrame, size: int, percent: int) -> np.ndarray:
 def _candidates(docs: DataFrame, names: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges (a, b) whose connected components hold all similar pairs.
 
-    The lowest bit of a posted key is set if sharing this one part is enough.
+    A posted key starts with its size class; its lowest bit is set if sharing this one part is enough.
     """
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size, percent))
-    members = names.agg(F.sum("n")).first()[0] or 0
-    tasks = 1 + members * 5 * (100 - percent) // (100 + percent) // PARTS_PER_TASK
+    each = _tasks(names, percent)
+    start = np.cumsum(each) - each
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for member, grams in zip(batch.column(0).to_numpy(), _grams(batch.column(1), size), strict=True):
-                for parts, shared in _parts(grams, percent):
+                for parts, shared, c in _parts(grams, percent):
                     agree = AGREE if len(parts) - shared >= 10 else 1
                     often = frequency.value[(parts >> np.uint64(8)) & np.uint64(CELLS - 1)].astype(np.uint64)
                     keys = np.sort(often << np.uint64(56) | parts >> np.uint64(8))[: len(parts) - shared + agree]
-                    found.append(keys << np.uint64(1) | np.uint64(agree == 1))
+                    found.append(np.uint64(c % _CLASSES) << _CLASS_AT | keys << np.uint64(10) >> np.uint64(9) | np.uint64(agree == 1))
                     owners.append(np.full(len(keys), member))
             keys, ids, first, sizes, _ = _by_key(np.concatenate(found), np.concatenate(owners))
             many = np.repeat(sizes > FEW, sizes)
@@ -170,13 +177,13 @@ def _candidates(docs: DataFrame, names: DataFrame, size: int, percent: int) -> D
             head = np.zeros(len(keys), bool)
             head[first] = True
             keys, ids = (keys | many.astype(np.uint64))[head | ~many], ids[head | ~many]
-            task = (mix(keys >> np.uint64(1)) >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)
+            kind = keys >> _CLASS_AT
+            task = start[kind] + ((mix(keys >> np.uint64(1)) >> np.uint64(32)) * each[kind] >> np.uint64(32))
             order = np.argsort(task, kind="stable")
-            bounds = np.searchsorted(task[order], np.arange(tasks + 1, dtype=np.uint64))
-            spans = [order[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+            spans = np.split(order, np.flatnonzero(np.diff(task[order])) + 1) if len(order) else []
             yield pa.RecordBatch.from_pydict({
-                "task": pa.array([*range(tasks), int(a[0]) % tasks if len(a) else 0], pa.int64()),
-                "linked": [False] * tasks + [True],
+                "task": pa.array([*(int(task[x[0]]) for x in spans), int(a[0]) % int(each.sum()) if len(a) else 0], pa.int64()),
+                "linked": [False] * len(spans) + [True],
                 "keys": pa.array([*(keys[x].tobytes() for x in spans), a.tobytes()], pa.binary()),
                 "ids": pa.array([*(ids[x].tobytes() for x in spans), b.tobytes()], pa.binary()),
             })
@@ -187,22 +194,39 @@ def _candidates(docs: DataFrame, names: DataFrame, size: int, percent: int) -> D
             rows[linked][0].append(keys)
             rows[linked][1].append(ids)
         keys, ids, first, sizes, enough = _by_key(*(np.frombuffer(b"".join(x), kind) for x, kind in zip(rows[False], (np.uint64, np.int64), strict=True)))
+        elsewhere = len(keys) > 0 and each[keys[0] >> _CLASS_AT] > 1
         enough = np.repeat(enough | (sizes > FEW), sizes)
         star = np.stack([ids, np.repeat(ids[first], sizes)])[:, enough]
-        linked = np.concatenate([star, np.stack([np.frombuffer(b"".join(x), np.int64) for x in rows[True]])], axis=1)
+        linked = np.stack([np.frombuffer(b"".join(x), np.int64) for x in rows[True]])
         keys, ids = keys[~enough] >> np.uint64(1), ids[~enough]
-        near = [np.stack([ids[i:], ids[:-i]])[:, keys[i:] == keys[:-i]] for i in range(1, min(FEW, len(ids)))]
-        near, shared = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *near], axis=1), axis=1, return_counts=True)
-        linked = np.unique(linked, axis=1)
-        both = np.concatenate([linked, near], axis=1)
-        shared = np.concatenate([np.full(linked.shape[1], AGREE), shared])
-        return pa.table({"a": both[0], "b": both[1], "shared": shared.astype(np.int64)})
+        nodes, at = np.unique(ids, return_inverse=True)
+        near = [(at[i:] * len(nodes) + at[:-i])[keys[i:] == keys[:-i]] for i in range(1, min(FEW, len(ids)))]
+        near, shared = np.unique(np.concatenate([np.zeros(0, np.int64), *near]), return_counts=True)
+        near = nodes[np.stack(np.divmod(near, max(len(nodes), 1)))]
+        members, least = smallest_reachable(np.concatenate([star, linked, near[:, shared >= AGREE], np.stack([nodes, nodes])], axis=1))
+        # Too few common parts here; other tasks may hold more of them if the size class has several.
+        open_ = (shared < AGREE) & elsewhere
+        near, shared = near[:, open_], shared[open_]
+        apart = np.not_equal(*least[np.searchsorted(members, near)])
+        return pa.table({
+            "a": np.concatenate([members, near[0, apart]]),
+            "b": np.concatenate([least, near[1, apart]]),
+            "shared": np.concatenate([np.full(len(members), AGREE), shared[apart]]).astype(np.int64),
+        }).filter(pc.field("a") != pc.field("b"))
 
     posted = docs.mapInArrow(post, "task long, linked boolean, keys binary, ids binary")
-    met = posted.groupBy("task").applyInArrow(meet, "a long, b long, shared long").where("a <> b")
+    met = posted.groupBy("task").applyInArrow(meet, "a long, b long, shared long")
     return materialise(met.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= AGREE).select("a", "b"), "candidates")
 
 
+def _tasks(names: DataFrame, percent: int) -> np.ndarray:
+    """How many tasks compare the parts of each size class."""
+    members = np.zeros(_CLASSES, np.int64)
+    for row in names.groupBy("size_class").agg(F.sum("n").alias("n")).collect():  # a few hundred classes at most
+        members[[row.size_class % _CLASSES, (row.size_class + 1) % _CLASSES]] += row.n
+    return (1 + members * 5 * (100 - percent) // (2 * (100 + percent)) // PARTS_PER_TASK).astype(np.uint64)
+
+
 def _by_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """keys and ids in order; the first place and size of each key's group, and its lowest bits joined."""
     order = np.lexsort((ids, keys >> np.uint64(1)))
