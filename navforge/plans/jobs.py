@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.operators import checks as C
-from navforge.operators import cleaning, company_nav, currency, dimensional, fund_links, holdings, investor, quality, restatements, returns, versions
+from navforge.operators import cleaning, company_links, company_nav, currency, dimensional, fund_links, holdings, investor, quality, restatements, returns, versions
 from navforge.operators import fund_nav as fn
 from navforge.plans import dimension_history
 from navforge.plans import nav_build as build
@@ -417,6 +417,15 @@ def link_ledgers(spark: SparkSession, folder: str) -> DataFrame:
     return links
 
 
+def company_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the company ledger with one key per company, and return the ids and names that it joins."""
+    companies = L.company_ledger(spark, folder)
+    store = store_for(spark, folder).child("company_master")
+    master = store.write(company_links.company_master(companies, store), "companies")
+    store.write(company_links.add_company_key(companies, master), "company_ledger")
+    return master
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.ledger_column_profile(L.fund_ledger(spark, folder), L.company_ledger(spark, folder))
 
