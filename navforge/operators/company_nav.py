@@ -11,16 +11,13 @@ Three methods are provided:
 * ``company_nav_pro_rata`` - the documented method: fund NAV split across
   holdings in proportion to their value.
 
-Plan shape: company rows are first aggregated to holdings (company, fund,
-date). Because ownership and ratios depend only on the fund (and date), the sum
-of ``amount * factor`` over a holding's rows equals ``holding * factor``
-exactly, so every join sees one row per holding instead of one per raw row, and
-the aggregate's map-side step absorbs duplicate rows of a hot fund before the
-shuffle. Per-(fund, date) totals are aggregates joined back (one row per key on
-the small side), never windows.
-
-Joins of holdings to per-fund or per-(fund, date) facts also meet on a bucket
-(``operators.skew``), so the holdings of a fund of any size are spread over tasks.
+Plan shape: ownership depends only on the fund, so the sum of ``amount * ownership``
+over a company's rows is exact and needs no holdings first; rows and ownership meet on
+a bucket (``operators.skew``), so that the rows of a fund of any size are spread over
+tasks. The other methods add rows up to holdings (company, fund, date) after one shuffle
+by fund and date. Ratios, totals and the joins to them have the same keys and reuse that
+shuffle; a fund's rows spread over its dates. Per-(fund, date) totals are aggregates joined
+back (one row per key on the small side), never windows.
 Ratios are rounded to 6 places before they are multiplied, as published.
 """
 
@@ -82,11 +79,14 @@ def holding_totals(clean_companies: DataFrame) -> DataFrame:
     """Total value of each company inside each fund on each date, and how many rows it sums.
 
     Company names compare as exact text, so ids sharing a name merge; rows with
-    no company name are ignored.
+    no company name are ignored. The result is dealt out by fund and date, which
+    the joins and totals that follow need.
     """
     return (
         company_rows(clean_companies)
         .where(F.col("company_name").isNotNull())
+        .select("company_name", FUND, DATE, AMOUNT)
+        .repartition(FUND, DATE)
         .groupBy("company_name", FUND, DATE)
         .agg(
             F.sum(AMOUNT).cast(WHOLE).alias("company_valuation_in_fund"),
@@ -111,14 +111,18 @@ def _company_nav_table(shares: DataFrame, date_name: str = "date") -> DataFrame:
 def company_nav_by_commitment(clean_companies: DataFrame, ownership: DataFrame) -> DataFrame:
     """Company NAV: valuation times ownership of its fund, summed across funds per company and date.
 
-    A holding in a fund with no ownership row contributes one NULL share; a fund
+    A row in a fund with no ownership row contributes one NULL share; a fund
     with several sizes contributes one share per ownership row. The result is
     NULL only when every share is NULL.
     """
-    shares = split_join(holding_totals(clean_companies), ownership.select(FUND, "ownership"), [FUND], "left")
-    return _company_nav_table(
-        shares.withColumn("share", F.col("company_valuation_in_fund") * F.col("ownership"))
-    )
+    return _company_nav_table(_owned_shares(clean_companies, ownership, "company_name", DATE))
+
+
+def _owned_shares(clean_companies: DataFrame, ownership: DataFrame, *columns: str) -> DataFrame:
+    """The investor's share of each company row with a date and a company name, with some of its columns."""
+    rows = company_rows(clean_companies).where(F.col("company_name").isNotNull()).select(*columns, FUND, AMOUNT)
+    owned = split_join(rows, ownership.select(FUND, "ownership"), [FUND], "left")
+    return owned.select(*columns, (F.col(AMOUNT) * F.col("ownership")).alias("share"))
 
 
 def holding_nav_ratio(holdings: DataFrame, nav: DataFrame) -> DataFrame:
@@ -130,7 +134,7 @@ def holding_nav_ratio(holdings: DataFrame, nav: DataFrame) -> DataFrame:
     fund_nav = nav.select(
         F.col("fund_name").alias(FUND), F.col("date").alias(DATE), F.col("nav").alias("fund_nav")
     )
-    return split_join(holdings, fund_nav, [FUND, DATE]).select(
+    return holdings.join(fund_nav.hint("merge"), [FUND, DATE]).select(
         "company_name",
         FUND,
         F.col(DATE).alias("company_valuation_date"),
@@ -161,7 +165,7 @@ def company_nav_ratio_sum(clean_companies: DataFrame, nav: DataFrame) -> DataFra
 
 def company_nav_from_sums(holdings: DataFrame, sums: DataFrame) -> DataFrame:
     """Company NAV by the published ratio method from holdings and the ratio sums of funds and dates."""
-    shares = split_join(holdings, sums, [FUND, DATE]).withColumn(
+    shares = holdings.join(sums.hint("merge"), [FUND, DATE]).withColumn(
         "share", F.col("company_valuation_in_fund") * F.col("ratio_sum")
     )
     return _company_nav_table(shares, "company_valuation_date")
@@ -181,10 +185,10 @@ def company_nav_pro_rata(clean_companies: DataFrame, daily: DataFrame) -> DataFr
     totals = (
         holdings.groupBy(FUND, DATE)
         .agg(F.sum("company_valuation_in_fund").alias("fund_total"))
-        .join(fund_days, [FUND, DATE], "inner")
+        .join(fund_days.hint("merge"), [FUND, DATE], "inner")
     )
     value = F.col("company_valuation_in_fund")
-    shares = split_join(holdings, totals, [FUND, DATE]).withColumn(
+    shares = holdings.join(totals.hint("merge"), [FUND, DATE]).withColumn(
         "share", ratio(value * F.col("nav"), F.col("fund_total"))
     )
     return _company_nav_table(shares)
@@ -255,15 +259,7 @@ def sector_exposure(clean_companies: DataFrame, ownership: DataFrame) -> DataFra
     Summed over sectors, a date's NAV equals the commitment-method company NAV
     of that date.
     """
-    holdings = (
-        company_rows(clean_companies)
-        .where(F.col("company_name").isNotNull())
-        .groupBy("sector", "company_name", FUND, DATE)
-        .agg(F.sum(AMOUNT).alias("value"))
-    )
-    shares = split_join(holdings, ownership.select(FUND, "ownership"), [FUND], "left").withColumn(
-        "share", F.col("value") * F.col("ownership")
-    )
+    shares = _owned_shares(clean_companies, ownership, "sector", "company_name", DATE)
     per_company = shares.groupBy("sector", DATE, "company_name").agg(F.sum("share").alias("nav"))
     return per_company.groupBy("sector", DATE).agg(
         F.sum("nav").cast(RATIO).alias("nav"), F.count(F.lit(1)).alias("companies")
