@@ -7,7 +7,8 @@ import os
 import pytest
 from oracle import diff
 
-from navforge.operators import company_nav, skew
+from navforge.functions.parsing import whole_number
+from navforge.operators import company_nav, fund_nav, skew, versions
 from navforge.plans import jobs
 
 
@@ -66,3 +67,24 @@ def test_ratio_method_joins_on_a_bucket(spark):
     holdings = spark.createDataFrame([("C", "F", 1, "2020-12-31")], "company_name string, fund_name string, v int, d string")
     plan = skew.split_join(holdings, holdings.select("fund_name", "d"), ["fund_name", "d"])._jdf.queryExecution().toString()
     assert "_bucket" in plan
+
+
+@pytest.mark.parametrize("name", ["holding_nav_ratio", "company_nav_pro_rata", "check_unique", "ownership_shares", "company_nav_ratio_sum"])
+def test_joins_with_facts_that_grow_are_not_broadcast(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.001")
+    funds, companies = jobs._clean_funds(spark, folder), jobs._clean_companies(spark, folder)
+    result = {
+        "ownership_shares": lambda: skew.split_join(companies, funds.select("fund_name", "fund_size"), ["fund_name"], "left"),
+        "company_nav_ratio_sum": lambda: company_nav.company_nav_ratio_sum(companies, fund_nav.fund_nav(funds)),
+    }.get(name, lambda: getattr(jobs, name)(spark, folder))()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # ownership itself joins two small aggregates of the fund ledger
+    assert "SortMergeJoin" in plan and plan.count("BroadcastHashJoin") <= (name == "check_unique")
+
+
+def test_current_versions_shuffle_a_row_once(spark):
+    raw = spark.createDataFrame([("1", 7, "F", "10")], "transaction_index string, extract_id long, fund_name string, transaction_amount string")
+    extracts = spark.sql("select 7L extract_id, timestamp_ntz'2020-01-01 00:00:00' extracted_at")
+    found = versions.current_versions(raw, extracts, ("fund_name", "transaction_index", "transaction_amount"), whole_number("transaction_amount"))
+    assert found.collect() == [("1", 7, "F", "1", "10")]
+    assert "min_by" not in found._jdf.queryExecution().optimizedPlan().toString()
