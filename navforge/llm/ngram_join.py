@@ -8,6 +8,10 @@
    enough by itself, so that its documents need no comparison with each other. Parts of sets of
    about one size meet in as few tasks as can hold them: such a task sees most of what two
    documents share, and passes on one link per document in place of all pairs.
+   Documents without similar ones can still meet by passages that many texts have, and the
+   more documents there are, the larger such groups get. Groups of more than ``BLOCK`` sets are
+   therefore cut into other parts and grouped again: similar sets stay together every time,
+   others only by chance.
 2. The sets of a candidate group are stored in a prefix tree in one common order. A document
    walks the tree once: sets with a common beginning share that part of the overlap, and a
    branch is left as soon as the n-grams missed so far rule out the similarity for whatever
@@ -39,6 +43,8 @@ CELLS = 1 << 20
 BLOCK, COMMON = 256, 16
 #: Parts that similar sets of some size must share, and documents with a part that are paired.
 AGREE, FEW = 3, 16
+#: Large candidate groups are cut into other parts once more if the last time left at most this share of their members.
+SHRINK = 0.75
 #: Parts that one task compares.
 PARTS_PER_TASK = 1 << 20
 
@@ -60,8 +66,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal = names.where("n > 0").groupBy("set_a", "set_b", "n").agg(F.min("id").alias("same"))
     names = materialise(names.join(materialise(equal, "equal"), ["set_a", "set_b", "n"], "left"), "classes")
 
-    candidates = connected_components(_candidates(docs, names, size, percent)).withColumnRenamed("node", "id")
-    groups = materialise(candidates.join(names.where("id = same").select("id").distinct(), "id"), "groups")
+    groups = _candidate_groups(docs, names, size, percent)
     parts = materialise(connected_components(_links(docs, groups, size, percent)).withColumnRenamed("node", "same"), "parts")
     least = names.groupBy("id").agg(F.max(F.struct("n", "same")).alias("kept")).select("id", "kept.*")
     return least.join(parts, "same", "left").select(
@@ -69,12 +74,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def _grams(column: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The sorted distinct n-gram hashes of each text."""
+def _candidate_groups(docs: DataFrame, names: DataFrame, size: int, percent: int) -> DataFrame:
+    """Rows (id, component) of one document per set: similar sets are in one component.
+
+    Large components are looked at again, with sets cut into other parts, until that takes few members away.
+    """
+    candidates = connected_components(_candidates(docs, names, size, percent)).withColumnRenamed("node", "id")
+    groups = materialise(candidates.join(names.where("id = same").select("id").distinct(), "id"), "groups")
+    seed, before = 0, None
+    while True:
+        large = materialise(groups.groupBy("component").count().where(f"count > {BLOCK}"), "large")
+        members = large.agg(F.sum("count")).first()[0] or 0
+        if not members or before and members > before * SHRINK:
+            return groups
+        seed, before = seed + 1, members
+        again = materialise(groups.join(large, "component").select("id"), "again")
+        found = _candidates(docs.join(again, "id"), names.join(again, "id", "left_semi"), size, percent, seed)
+        found = connected_components(found).select(F.col("node").alias("id"), "component")
+        groups = materialise(groups.join(large, "component", "left_anti").select("id", "component").union(found), "groups")
+
+
+def _grams(column: pa.Array, size: int, seed: int = 0) -> Iterator[np.ndarray]:
+    """The sorted distinct n-gram hashes of each text; every seed has hashes of its own."""
     for _, data, offsets in texts(column):
         runs, bounds = shingles(words(data, offsets), size)
         for i in range(len(offsets) - 1):
-            yield np.unique(runs[bounds[i] : bounds[i + 1]])
+            grams = runs[bounds[i] : bounds[i + 1]]
+            yield np.unique(mix(grams ^ np.uint64(seed)) if seed else grams)
 
 
 def _names(size: int, percent: int):
@@ -124,13 +150,13 @@ def _parts(grams: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int, i
         yield mix(sums + (np.arange(count, dtype=np.uint64) + np.uint64(c << 40)) * np.uint64(0x9E3779B97F4A7C15)), shared, c
 
 
-def _frequencies(docs: DataFrame, size: int, percent: int) -> np.ndarray:
+def _frequencies(docs: DataFrame, size: int, percent: int, seed: int) -> np.ndarray:
     """A byte per cell: the larger, the more documents have parts of that cell."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int32)
         for batch in batches:
-            for grams in _grams(batch.column(0), size):
+            for grams in _grams(batch.column(0), size, seed):
                 for parts, _, _ in _parts(grams, percent):
                     np.add.at(cells, (parts >> np.uint64(8)) & np.uint64(CELLS - 1), 1)
         rows = cells.reshape(_CELL_ROWS, -1)
@@ -151,19 +177,19 @@ def _frequencies(docs: DataFrame, size: int, percent: int) -> np.ndarray:
     return cells.ravel()
 
 
-def _candidates(docs: DataFrame, names: DataFrame, size: int, percent: int) -> DataFrame:
+def _candidates(docs: DataFrame, names: DataFrame, size: int, percent: int, seed: int = 0) -> DataFrame:
     """Edges (a, b) whose connected components hold all similar pairs.
 
     A posted key starts with its size class; its lowest bit is set if sharing this one part is enough.
     """
-    frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size, percent))
+    frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size, percent, seed))
     each = _tasks(names, percent)
     start = np.cumsum(each) - each
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for member, grams in zip(batch.column(0).to_numpy(), _grams(batch.column(1), size), strict=True):
+            for member, grams in zip(batch.column(0).to_numpy(), _grams(batch.column(1), size, seed), strict=True):
                 for parts, shared, c in _parts(grams, percent):
                     agree = AGREE if len(parts) - shared >= 10 else 1
                     often = frequency.value[(parts >> np.uint64(8)) & np.uint64(CELLS - 1)].astype(np.uint64)
