@@ -55,3 +55,12 @@ def test_description_decides_nothing_else(companies, extracts, static_plans):
     assert sorted(bare.collect()) == sorted(whole.drop("sector", "country", "region").collect())
     assert [r.transaction_amount for r in bare.orderBy("raw_index").collect()] == [10, 7]
     assert "sector" not in plan(bare).split("Exchange hashpartitioning(transaction_index")[0]
+
+
+def test_bridge_groups_by_the_bytes_of_its_keys(companies, extracts):
+    facts = dimensional.fact_company_valuations(versions.company_ledger_upsert(companies, extracts))
+    bridge = dimensional.bridge_company_fund(facts)
+    company, fund = (md5(x.encode()).hexdigest() for x in ("C1", "F"))
+    day = date(2020, 12, 31)
+    assert bridge.collect() == [(company, fund, md5(f"{company}-{fund}".encode()).hexdigest(), day, day, 2)]
+    assert "unhex" in plan(bridge)
