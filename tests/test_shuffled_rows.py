@@ -64,3 +64,10 @@ def test_bridge_groups_by_the_bytes_of_its_keys(companies, extracts):
     day = date(2020, 12, 31)
     assert bridge.collect() == [(company, fund, md5(f"{company}-{fund}".encode()).hexdigest(), day, day, 2)]
     assert "unhex" in plan(bridge)
+
+
+def test_valuations_are_dealt_out_by_holding_once(spark, companies, extracts, static_plans):
+    payments = spark.createDataFrame([("F", "C1", "Investment", "01/01/2020", "4")], "fund_name string, company_id string, transaction_type string, transaction_date string, transaction_amount string")
+    found = holding_performance(payments, versions.company_ledger_upsert(companies, extracts), date(2025, 12, 31))
+    assert [(r.fund, r.invested, r.value) for r in found.collect()] == [("f", 4, 17)]
+    assert len(re.findall(r"Exchange hashpartitioning\(fund", plan(found))) == 2
