@@ -57,6 +57,11 @@ def test_description_decides_nothing_else(companies, extracts, static_plans):
     assert "sector" not in plan(bare).split("Exchange hashpartitioning(transaction_index")[0]
 
 
+def test_states_of_two_times_share_a_shuffle(companies, extracts, static_plans):
+    before, after = (versions.company_ledger_upsert(companies, extracts.where(f"extracted_at <= timestamp_ntz'2020-01-0{n} 12:00:00'"), described=False) for n in (2, 3))
+    assert "ReusedExchange" in plan(before.union(after))
+
+
 def test_bridge_groups_by_the_bytes_of_its_keys(companies, extracts):
     facts = dimensional.fact_company_valuations(versions.company_ledger_upsert(companies, extracts))
     bridge = dimensional.bridge_company_fund(facts)
