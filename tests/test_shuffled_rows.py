@@ -76,3 +76,8 @@ def test_valuations_are_dealt_out_by_holding_once(spark, companies, extracts, st
     found = holding_performance(payments, versions.company_ledger_upsert(companies, extracts), date(2025, 12, 31))
     assert [(r.fund, r.invested, r.value) for r in found.collect()] == [("f", 4, 17)]
     assert len(re.findall(r"Exchange hashpartitioning\(fund", plan(found))) == 2
+
+
+def test_tables_are_written_with_zstandard(spark, tmp_path):
+    TableStore(spark, str(tmp_path)).write(spark.range(3), "numbers")
+    assert list(tmp_path.glob("numbers/*/*.zstd.parquet"))
