@@ -40,7 +40,7 @@ def companies(spark):
 
 @pytest.fixture
 def extracts(spark):
-    return spark.sql("select id as extract_id, timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(cast(id as int)) as extracted_at from range(1, 3)")
+    return spark.sql("select * from values (1L, timestamp_ntz'2020-01-02 00:00:00'), (2L, timestamp_ntz'2020-01-03 00:00:00') as t(extract_id, extracted_at)")
 
 
 def test_versions_are_chosen_after_the_shuffle(companies, extracts, static_plans):
