@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from navforge.llm.decontaminate import find_leaks
 from navforge.llm.jobs import TOXIC, table
+from navforge.llm.listed import unlisted
 from navforge.llm.mixing import mix_sources, taken_documents
 from navforge.llm.ngram_join import near_duplicates
 from navforge.llm.scratch import materialise
@@ -17,19 +18,20 @@ from navforge.llm.toxicity import score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose probability of being toxic is below the limit."""
     scores = score_toxicity(docs, table(spark, folder, "labels"))
-    return docs.join(scores.where(F.col("score") >= TOXIC).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    toxic = materialise(scores.where(F.col("score") >= TOXIC).select("doc_id"), "toxic")
+    return unlisted(docs, toxic, "doc_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word runs."""
     copies = near_duplicates(docs, size=5, percent=80).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return unlisted(docs, materialise(copies, "copies"), "doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without questions of the benchmark."""
     leaks = find_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return unlisted(docs, materialise(leaks, "leaking"), "doc_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navforge.llm.components import connected_components, smallest_reachable
+from navforge.llm.listed import listed
 from navforge.llm.scratch import materialise
 from navforge.llm.words import mix, shingles, texts, words
 
@@ -89,7 +90,7 @@ def _candidate_groups(docs: DataFrame, names: DataFrame, size: int, percent: int
             return groups
         seed, before = seed + 1, members
         again = materialise(groups.join(large, "component").select("id"), "again")
-        found = _candidates(docs.join(again, "id"), names.join(again, "id", "left_semi"), size, percent, seed)
+        found = _candidates(listed(docs, again, "id"), names.join(again, "id", "left_semi"), size, percent, seed)
         found = connected_components(found).select(F.col("node").alias("id"), "component")
         groups = materialise(groups.join(large, "component", "left_anti").select("id", "component").union(found), "groups")
 
@@ -272,7 +273,7 @@ def _links(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataF
 
     sized = materialise(groups.groupBy("component").agg(F.count("*").alias("members")).where("members > 1"), "sizes")
     groups = groups.join(sized, "component").select("id", F.col("component").alias("grp"), "members")
-    members = materialise(docs.join(materialise(groups, "members"), "id").mapInArrow(sets, "id long, grp long, members long, grams binary"), "sets")
+    members = materialise(listed(docs, materialise(groups, "members"), "id").mapInArrow(sets, "id long, grp long, members long, grams binary"), "sets")
     members = members.withColumns({
         "blocks": F.ceil(F.col("members") / BLOCK).cast("long"),
         "block": F.expr(f"pmod(xxhash64(id), ceil(members / {BLOCK}))"),
